@@ -138,3 +138,30 @@ def generate_table_nested(spark: SparkSession, tables_dir: str, seed: int = 42,
     generate.generate_table(spark, NESTED_ORDERS, n, seed,
                             sequences={"order_number": 1}).createOrReplaceTempView(view)
     return spark.table(view)
+
+
+def read_text_sources(spark: SparkSession, tables_dir: str, shards: int = 3) -> DataFrame:
+    """Write the non-null lines as one plain file, a folder of ``shards``
+    files and one gzip file, then read each back line by line.
+
+    Returns source ('file', 'folder' or 'gzip') and value.
+    """
+    lines = _non_null_lines(spark, tables_dir)
+    single, folder, gz = (job_folder(spark, n) for n in ("text_file", "text_folder", "text_gzip"))
+    file_sinks.write_text_single(lines, single)
+    file_sinks.write_text_sharded(lines, folder, shards)
+    file_sinks.write_text_single(lines, gz, compression="gzip")
+    reads = [("file", file_sources.read_text(spark, single)),
+             ("folder", file_sources.read_text(spark, folder)),
+             ("gzip", file_sources.read_text(spark, f"{gz}/*.gz"))]
+    out = None
+    for name, df in reads:
+        df = df.select(F.lit(name).alias("source"), "value")
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+TEXT_SOURCES_SQL = """
+SELECT s AS source, regexp_replace(line, '\\r$', '') AS value
+FROM text_lines, (VALUES ('file'), ('folder'), ('gzip')) v(s) WHERE line IS NOT NULL
+"""

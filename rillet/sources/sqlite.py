@@ -1,0 +1,64 @@
+"""A Python data source reading a SQLite table in parallel.
+
+Registered as format ``sqlite_table``; options ``database`` (file path on
+shared storage), ``table``, ``column`` (integer key), ``lower``, ``upper``
+and ``partitions``. Like the JDBC reader, the key range is cut into strides,
+one per task, the outer strides open-ended, so every row is read once.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+
+class _Stride(InputPartition):
+    def __init__(self, where: str, params: tuple):
+        self.where = where
+        self.params = params
+
+
+class SqliteTableSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_table"
+
+    def schema(self) -> str:
+        return self.options["schema"]
+
+    def reader(self, schema):
+        return _Reader(self.options, schema)
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, options, schema):
+        self.db = options["database"]
+        self.table = options["table"]
+        self.column = options["column"]
+        self.lower = int(options.get("lower", 0))
+        self.upper = int(options.get("upper", 1))
+        self.n = max(1, int(options.get("partitions", 1)))
+        self.fields = [f.name for f in schema.fields]
+
+    def partitions(self):
+        if self.n == 1:
+            return [_Stride("1 = 1", ())]
+        step = max(1, (self.upper - self.lower) // self.n)
+        cuts = [self.lower + i * step for i in range(1, self.n)]
+        col = self.column
+        parts = [_Stride(f"{col} < ? OR {col} IS NULL", (cuts[0],))]
+        parts += [_Stride(f"{col} >= ? AND {col} < ?", (a, b)) for a, b in zip(cuts, cuts[1:])]
+        parts.append(_Stride(f"{col} >= ?", (cuts[-1],)))
+        return parts
+
+    def read(self, partition: _Stride):
+        cols = ", ".join(self.fields)
+        conn = sqlite3.connect(self.db)
+        try:
+            cur = conn.execute(f"SELECT {cols} FROM {self.table} WHERE {partition.where}",
+                               partition.params)
+            for row in cur:
+                yield tuple(row)
+        finally:
+            conn.close()

@@ -15,6 +15,7 @@ from tests.compare import assert_same, duck
     ("text_sink_single_file", io.LINES_READ_BACK_SQL),
     ("text_sink_sharded", io.LINES_READ_BACK_SQL),
     ("kafka_publish_lines", io.PUBLISHED_SQL),
+    ("read_text_sources", io.TEXT_SOURCES_SQL),
 ])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_io_jobs_match_sql(spark, data_root, name, sql, dataset):
