@@ -125,3 +125,20 @@ def late_window_stream(orders: DataFrame, window: str = "5 seconds",
                       F.col("w.end").alias("window_end"), "money", "orders")
 
 
+
+
+def arrival_window_counts_stream(lines: DataFrame, size: str, slide: str | None = None,
+                                 arrival: str | None = "arrival_ts") -> DataFrame:
+    """word, window_start, window_end, count per arrival-time window.
+
+    ``arrival`` names the recorded arrival column; ``None`` uses the clock
+    (processing time). Run in update mode to emit the changed window counts
+    every micro-batch, also while the source is idle.
+    """
+    tokens = token_rows(lines.withColumn("__arrival", F.col(arrival) if arrival
+                                         else F.current_timestamp()),
+                        "line", keep=["__arrival"], token_col="word")
+    win = F.window("__arrival", size, slide) if slide else F.window("__arrival", size)
+    agg = tokens.groupBy("word", win.alias("w")).agg(F.count(F.lit(1)).alias("count"))
+    return agg.select("word", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "count")

@@ -109,3 +109,111 @@ def keyed_running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
     cols = list(dict.fromkeys([*keys, *order, *carry, *[m.column for m in specs if m.column]]))
     return df.select(*cols).groupBy(*keys).applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def count_windows_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                         size: int, slide: int, at_col: str = "k",
+                         carry: Sequence[str] = ()) -> DataFrame:
+    """Count windows on a stream with keyed state.
+
+    On every ``slide``-th row of a key, emit the 64-bit sum of non-null
+    ``value`` over its last ``size`` rows (null if all are null), with the
+    row number ``at_col`` and the ``carry`` columns of the firing row.
+    ``slide == size`` gives tumbling windows whose unfinished last group
+    never emits. The state holds the key's row count and its last
+    ``size - 1`` values, so it stays bounded.
+    """
+    fields = {f.name: f for f in df.schema.fields}
+    carry = list(carry)
+    out_schema = T.StructType([fields[k] for k in keys] + [T.StructField(at_col, T.LongType()),
+                               T.StructField("total", T.LongType())] + [fields[c] for c in carry])
+    keep = size - 1
+    state_schema = T.StructType([T.StructField("n", T.LongType()),
+                                 T.StructField("tail", T.ArrayType(T.LongType()))])
+    order = list(order)
+
+    def fold(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        n0, tail = (state.get[0], list(state.get[1] or [])) if state.exists else (0, [])
+        vals = [None if pd.isna(v) else int(v) for v in pdf[value]]
+        window = [None if v is None else v for v in tail] + vals
+        offset = len(tail)
+        rows = []
+        for i in range(len(pdf)):
+            k = n0 + i + 1
+            if k % slide == 0:
+                lo = offset + i - (size - 1)
+                part = [v for v in window[max(lo, 0):offset + i + 1] if v is not None]
+                rows.append([*key, k, sum(part) if part else None,
+                             *[pdf[c].iloc[i] for c in carry]])
+        new_tail = window[-keep:] if keep else []
+        state.update((n0 + len(pdf), new_tail))
+        if rows:
+            out = pd.DataFrame(rows, columns=[*keys, at_col, "total", *carry])
+            out["total"] = pd.array(out["total"], dtype="Int64")
+            yield out
+
+    cols = list(dict.fromkeys([*keys, *order, value, *carry]))
+    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def sessions_stream(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
+                    timeout: str = "processing") -> DataFrame:
+    """Gap-closed sessions per key on a stream, closed while the source idles.
+
+    A session ends when no row of its key arrives for ``gap_seconds``
+    (exactly the gap still joins). ``timeout="processing"`` closes it after
+    that much wall-clock time without rows, also when no new data arrives at
+    all; ``timeout="event"`` closes it when the watermark on ``ts`` passes
+    its end (the input must carry ``withWatermark``). Emits keys,
+    session_start, session_end (last row + gap) and count.
+    """
+    fields = {f.name: f for f in df.schema.fields}
+    out_schema = T.StructType([fields[k] for k in keys] + [
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("count", T.LongType())])
+    state_schema = T.StructType([T.StructField("start_us", T.LongType()),
+                                 T.StructField("last_us", T.LongType()),
+                                 T.StructField("n", T.LongType())])
+    gap_us = int(gap_seconds * 1_000_000)
+    gap_ms = int(gap_seconds * 1000)
+    mode = (GroupStateTimeout.ProcessingTimeTimeout if timeout == "processing"
+            else GroupStateTimeout.EventTimeTimeout)
+
+    def row(key, start_us, last_us, n):
+        return [*key, pd.Timestamp(start_us, unit="us"), pd.Timestamp(last_us + gap_us, unit="us"), n]
+
+    def fold(key, pdfs, state):
+        cols = [*keys, "session_start", "session_end", "count"]
+        if state.hasTimedOut:
+            start_us, last_us, n = state.get
+            state.remove()
+            yield pd.DataFrame([row(key, start_us, last_us, n)], columns=cols)
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        times = sorted(pd.to_datetime(pdf[ts]).astype("int64") // 1000)
+        start_us, last_us, n = state.get if state.exists else (None, None, 0)
+        closed = []
+        for t in times:
+            if start_us is None:
+                start_us, last_us, n = t, t, 1
+            elif t - last_us > gap_us:
+                closed.append(row(key, start_us, last_us, n))
+                start_us, last_us, n = t, t, 1
+            else:
+                last_us, n = max(last_us, t), n + 1
+        state.update((start_us, last_us, n))
+        if timeout == "processing":
+            state.setTimeoutDuration(gap_ms)
+        else:
+            state.setTimeoutTimestamp(int((last_us + gap_us) // 1000))
+        if closed:
+            yield pd.DataFrame(closed, columns=cols)
+
+    return df.select(*keys, ts).groupBy(*keys).applyInPandasWithState(
+        fold, out_schema, state_schema, "append", mode)
