@@ -123,6 +123,8 @@ def count_windows_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
     never emits. The state holds the key's row count and its last
     ``size - 1`` values, so it stays bounded.
     """
+    if at_col in keys or at_col in carry:
+        raise ValueError(f"{at_col!r} is already an input column; pick another at_col")
     fields = {f.name: f for f in df.schema.fields}
     carry = list(carry)
     out_schema = T.StructType([fields[k] for k in keys] + [T.StructField(at_col, T.LongType()),
