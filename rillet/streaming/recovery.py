@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Restart policy of the recoverable jobs: 2 attempts, 3 s apart.
@@ -49,3 +51,23 @@ def run_with_restarts(start: Callable[[], StreamingQuery], restarts: int = RESTA
                 raise
             attempt += 1
             time.sleep(delay_seconds)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start queries inside this block with ``partitions`` shuffle/state
+    partitions (default: the cluster's default parallelism).
+
+    A stateful query fixes its number of state partitions in its first
+    checkpoint, and each query copies the session settings when it starts,
+    so the setting is restored as soon as the block ends without affecting
+    running queries. Size it to the cores that run the stream: every state
+    partition costs a task and a state-store commit per micro-batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
