@@ -16,6 +16,7 @@ from rillet.operators.lateness import label_late
 from rillet.operators.scan import time_chunk
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, time_window_agg)
+from rillet.session import job_folder
 from rillet.sources.tables import read_table
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
@@ -150,9 +151,16 @@ def parity_rules() -> dict:
 
 
 def route_money_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders tagged with the side output they go to: even or odd money."""
+    """Route orders to the side outputs even and odd by the parity of money.
+
+    The input is read once: one write delivers every output into its own
+    folder. The result is every routed row with the output it went to, read
+    back from those folders; nothing goes to a main output.
+    """
     df = orders(spark, tables_dir).select("seq", "money")
-    return routing.tag_outputs(df, parity_rules()).select("seq", "money", "output")
+    path = job_folder(spark, "parity_outputs")
+    routing.write_side_outputs(routing.tag_outputs(df, parity_rules()), path)
+    return spark.read.parquet(path).select("seq", "money", "output")
 
 
 PARITY_SQL = """

@@ -142,3 +142,27 @@ def arrival_window_counts_stream(lines: DataFrame, size: str, slide: str | None
     agg = tokens.groupBy("word", win.alias("w")).agg(F.count(F.lit(1)).alias("count"))
     return agg.select("word", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "count")
+
+
+def start_hash_upsert(lines: DataFrame, hash_name: str, client_factory, checkpoint: str,
+                      trigger: dict | None = None, label: str | None = "word_count") -> StreamingQuery:
+    """Count words of the non-blank lines and upsert every changed total, as
+    decimal text, into hash ``hash_name`` of a key-value store; each
+    micro-batch's changed totals are also printed with ``label``.
+
+    Totals are idempotent, so a replayed micro-batch writes the same values.
+    """
+    from rillet.functions.text import has_visible_char
+    from rillet.sinks.console import print_rows
+    from rillet.sinks.keyvalue import upsert_partitions
+
+    totals = word_totals_stream(lines.where(has_visible_char("line")))
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        updates = batch.select(F.col("word").alias("field"),
+                               F.col("count").cast("string").alias("value"))
+        if label:
+            print_rows(updates, label)
+        upsert_partitions(updates, hash_name, client_factory)
+
+    return _writer(totals, checkpoint, trigger, "update").foreachBatch(write).start()
