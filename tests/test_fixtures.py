@@ -67,3 +67,32 @@ def test_triple_reasons(spark):
     assert bad == {0: "null", 1: "fields", 2: "fields", 4: "number", 5: "number", 7: "fields"}
     good = queue.parse_triples(recs, "s").select("f0", F.unix_seconds("ts").alias("t")).collect()
     assert sorted((r.f0, r.t) for r in good) == [("a", 7), ("a", 12)]
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 7, 50])
+def test_sessions_match_brute_force(spark, chunk):
+    import random
+    rng = random.Random(chunk)
+    # Made-up clicks: a hot key, a null key and bursts with exact-gap steps.
+    rows = []
+    for key in ["hot"] * 6 + ["x", None]:
+        t = rng.randint(0, 30)
+        for _ in range(rng.randint(1, 25)):
+            rows.append((key, t))
+            t += rng.choice([0, 1, 2, 5, 5, 6, 20])
+    df = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    out = session_window_agg(df, ["k"], "ts", 5, [F.count(F.lit(1)).alias("n")], chunk_seconds=chunk)
+    got = sorted(((r.k or ""), r.s, r.e, r.n) for r in out.select(
+        "k", F.unix_seconds("session_start").alias("s"), F.unix_seconds("session_end").alias("e"),
+        "n").collect())
+    want = []
+    for key in {r[0] for r in rows}:
+        times = sorted(t for k, t in rows if k == key)
+        start, last, n = times[0], times[0], 0
+        for t in times:
+            if t - last > 5:
+                want.append((key or "", start, last + 5, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((key or "", start, last + 5, n))
+    assert got == sorted(want)
