@@ -4,7 +4,8 @@ Files live under ``<root>/dt=YYYY-MM-DD/`` folders; a configured folder name
 (``__DEFAULT_PARTITION__``) means "no date". Lines are ``id,name,age`` with no
 header and no quoting. Spark's CSV reader fills missing fields with nulls and
 cannot report line numbers, so lines are read as text with their file and
-line number and checked with column expressions:
+line number (:func:`read_numbered_lines`) and checked with column
+expressions:
 
 * exactly 3 comma-separated fields (a trailing comma makes an empty field);
 * id, trimmed of spaces, empty or a 64-bit integer;
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.parse import blank_or_integer, fail_if, first_reason, parse_integer
+from rillet.operators.scan import Running, keyed_scan
 
 DEFAULT_PARTITION = "__DEFAULT_PARTITION__"
 
@@ -36,16 +38,23 @@ USERS = T.StructType([
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """path, line_no (1-based), line for every line of every file under root.
 
-    Each file is read whole by one task (CSV part files are bounded in
-    size), split on line feeds with a trailing carriage return removed.
-    A final line feed does not start an extra empty line.
+    Files are split into byte ranges and read in parallel like any text
+    input, so a large file is not read by one task. Line numbers are a
+    running count per file in (split start, position) order, computed with
+    the skew-proof :func:`rillet.operators.scan.keyed_scan` with the split
+    start as the chunk: only one summary row per split is folded. Lines are
+    split on line feeds; a carriage return before the line feed belongs to
+    the line break.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(root).select(F.col("_metadata.file_path").alias("path"), "value"))
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
+    text = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+            .schema("value string").text(root)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("__split"),
+                    F.monotonically_increasing_id().alias("__pos"),
+                    F.regexp_replace("value", "\r$", "").alias("line")))
+    numbered = keyed_scan(text, ["path"], ["__split", "__pos"],
+                          [Running("line_no", "count", F.lit(1))], F.col("__split"))
+    return numbered.select("path", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def _fields(df: DataFrame) -> DataFrame:
