@@ -77,7 +77,7 @@ def url_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "url_visits").where(F.col("visit_ts").isNotNull()) \
         .select("username", "visit_ts")
     out = session_window_agg(df, ["username"], "visit_ts", SESSION_GAP_SECONDS,
-                             [F.count(F.lit(1)).alias("visits")], chunk_seconds=3600.0)
+                             [F.count(F.lit(1)).alias("visits")], chunk_seconds=60.0)
     return out.select("username", "session_start", "session_end", "visits")
 
 

@@ -29,16 +29,29 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 @dataclass(frozen=True)
 class StreamRunning:
-    """One running aggregate over input column ``column`` (ignored by count)."""
+    """One running aggregate over input column ``column`` (ignored by count).
+
+    ``kind="reduce"`` folds non-null values with the user's binary function
+    ``fn(acc, value) -> acc`` on 64-bit integers, the state starting unset.
+    """
 
     name: str
     kind: str
     column: str | None = None
     inclusive: bool = True
+    fn: object = None
 
 
-def _fold(kind: str, values: pd.Series | None, n: int, prior):
+def _fold(kind: str, values: pd.Series | None, n: int, prior, fn=None):
     """Inclusive running values of one fold and the new state."""
+    if kind == "reduce":
+        acc = None if prior is None else int(prior)
+        run = []
+        for v in pd.array(values, dtype="Int64"):
+            if not pd.isna(v):
+                acc = int(v) if acc is None else int(fn(acc, int(v)))
+            run.append(acc)
+        return pd.array(run, dtype="Int64"), acc
     if kind == "count":
         base = 0 if prior is None else int(prior)
         run = base + np.arange(1, n + 1, dtype="int64")
@@ -99,7 +112,7 @@ def keyed_running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
         new_state = []
         for i, m in enumerate(specs):
             vals = pdf[m.column] if m.column else None
-            run, last = _fold(m.kind, vals, len(pdf), prior[i])
+            run, last = _fold(m.kind, vals, len(pdf), prior[i], m.fn)
             start = prior[i] if prior[i] is not None else (0 if m.kind == "count" else None)
             out[m.name] = run if m.inclusive else _shift(run, start)
             new_state.append(last)
