@@ -47,6 +47,12 @@ def running_word_count_stream(lines: DataFrame, stop_word: str | None = None) ->
                                 [StreamRunning("count", "count")], ["line_id", "pos", "word"])
 
 
+def rolling_reduce_stream(lines: DataFrame) -> DataFrame:
+    """Running count per word folded by addition, after dropping the stop
+    word (case-sensitive), one row per remaining token."""
+    return running_word_count_stream(lines, STOP_WORD)
+
+
 def output_folder_name(start: float | None = None) -> str:
     """Folder name of a job's output: its start time, yyyy-MM-dd_HH-mm-ss (UTC)."""
     return time.strftime("%Y-%m-%d_%H-%M-%S", time.gmtime(start or time.time()))

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from rillet.functions.text import has_visible_char, split_fields, split_tokens
 from rillet.plans import words
