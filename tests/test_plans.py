@@ -36,3 +36,30 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert tasks > 1
     hot = out.where(F.col("k") == 0).agg(F.max("n"), F.count(F.lit(1))).first()
     assert hot[0] == hot[1]
+
+
+KEYED_JOBS = [words.word_rolling_reduce_no_stop_word, words.word_count_window_tumbling,
+              words.word_arrival_session, orders.order_money_rolling_sum,
+              orders.user_max_money_record, orders.retract_user_money_totals,
+              orders.order_count_window_sliding, activity.url_visit_sessions]
+
+
+@pytest.mark.parametrize("job", KEYED_JOBS, ids=lambda j: j.__name__)
+def test_keyed_jobs_never_gather_into_one_partition(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan, plan
+
+
+def test_global_order_gathers_only_chunk_summaries(spark, sf0001):
+    plan = orders.late_order_labels(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    single = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert len(single) == 1
+    depth = len(lines[single[0]]) - len(lines[single[0]].lstrip(" :+-"))
+    subtree = []
+    for line in lines[single[0] + 1:]:
+        if len(line) - len(line.lstrip(" :+-")) <= depth:
+            break
+        subtree.append(line)
+    first = next(x for x in subtree if "HashAggregate" in x or "Scan" in x)
+    assert "HashAggregate" in first, plan
