@@ -172,3 +172,37 @@ def start_hash_upsert(lines: DataFrame, hash_name: str, client_factory, checkpoi
         upsert_partitions(updates, hash_name, client_factory)
 
     return _writer(totals, checkpoint, trigger, "update").foreachBatch(write).start()
+
+
+ORDER_ARRIVAL = ["arrival_ts", "seq"]
+
+
+def running_money_stream(orders: DataFrame) -> DataFrame:
+    """seq, user_id, running_money: on every order, its user's money total
+    so far (null until the first non-null money), from keyed state."""
+    return keyed_running_stream(orders, ["user_id"], ORDER_ARRIVAL,
+                                [StreamRunning("running_money", "sum", "money")],
+                                ["seq", "user_id"])
+
+
+def running_max_money_stream(orders: DataFrame) -> DataFrame:
+    """seq, user_id, max_money: one long of state per user, replaced only by
+    a strictly larger money; never expires."""
+    out = keyed_running_stream(orders, ["user_id"], ORDER_ARRIVAL,
+                               [StreamRunning("max_money", "max", "money")], ["seq", "user_id"])
+    return out.select("seq", "user_id", F.col("max_money").cast("int").alias("max_money"))
+
+
+def retract_stream(orders: DataFrame) -> DataFrame:
+    """seq, user_id, is_add, total: the per-user money changelog on a stream;
+    every order retracts its user's old total (if any) and adds the new."""
+    states = keyed_running_stream(orders, ["user_id"], ORDER_ARRIVAL, [
+        StreamRunning("n_before", "count", inclusive=False),
+        StreamRunning("before", "sum", "money", inclusive=False),
+        StreamRunning("after", "sum", "money")], ["seq", "user_id"])
+    pair = F.array(
+        F.when(F.col("n_before") > 0, F.struct(F.lit(False).alias("is_add"),
+                                               F.col("before").alias("total"))),
+        F.struct(F.lit(True).alias("is_add"), F.col("after").alias("total")))
+    rows = states.select("seq", "user_id", F.explode(pair).alias("c")).where(F.col("c").isNotNull())
+    return rows.select("seq", "user_id", "c.is_add", "c.total")
