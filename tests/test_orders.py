@@ -94,3 +94,17 @@ def test_approx_distinct_users(spark, sf001):
     m = got.merge(exact, on="window_start")
     assert len(m) == len(exact) == len(got)
     assert ((m.distinct_users - m.n).abs() <= 0.05 * m.n).all()
+
+
+def test_late_rows_from_a_later_batch(spark):
+    # (time s, money) in arrival order; the row at 2 s arrives after 9 s was seen.
+    from rillet.operators.lateness import label_late
+    rows = [(1, 1000, 1), (2, 8000, 2), (3, 9000, 16), (4, 2000, 4), (5, 5000, 32), (6, 30000, 8)]
+    df = spark.createDataFrame(rows, "seq long, event_time long, money int") \
+        .withColumn("arrival_ts", F.timestamp_seconds("seq"))
+    out = label_late(df, "event_time", ["arrival_ts", "seq"], "arrival_ts", 5000, 3000)
+    kept = out.where(~F.col("is_late"))
+    sums = {r.s: r.m for r in kept.groupBy(F.unix_seconds("window_start").alias("s"))
+            .agg(F.sum("money").alias("m")).collect()}
+    assert sums == {0: 1, 5: 50, 30: 8}
+    assert out.where("is_late").count() == 1
