@@ -74,3 +74,29 @@ def test_order_feed_stream_tasks_and_ranges(spark, scratch):
     assert len(df) > 0 and df.id.is_unique
     assert set(df.task) <= {0, 1} and set(df.user_id) <= {0, 1, 2}
     assert df.money.between(0, 100).all() and (df.create_time > 1_700_000_000).all()
+
+
+def test_stream_lateness_follows_the_watermark_between_batches(spark, scratch):
+    from rillet.streaming.jobs import late_window_stream
+    # Made-up orders, (event second, money), in three micro-batches.
+    base = 1_000_000
+    batches = [[(1, 1), (8, 2)], [(2, 4)], [(30, 8)]]
+    sch = "user_id int, money int, event_time long, seq long"
+    seq = 0
+    for i, rows in enumerate(batches):
+        data = []
+        for t, m in rows:
+            data.append((0, m, (base + t) * 1000, seq))
+            seq += 1
+        spark.createDataFrame(data, sch).coalesce(1).write.parquet(f"{scratch}/in/b{i:03d}")
+    stream = spark.readStream.schema(sch).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    with state_partitions(spark, 2):
+        q = (late_window_stream(stream).writeStream.format("parquet")
+             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start())
+    run_to_end(q)
+    got = {r.s - base: r.money for r in spark.read.parquet(f"{scratch}/out")
+           .select(F.unix_seconds("window_start").alias("s"), "money").collect()}
+    # The late row arrives in the very next batch and still counts on a stream;
+    # the window at 30 s stays open because nothing moves the watermark past it.
+    assert got == {0: 5, 5: 2}
