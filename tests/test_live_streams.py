@@ -67,7 +67,7 @@ def test_order_feed_stream_tasks_and_ranges(spark, scratch):
     q = (feed.writeStream.format("parquet").option("path", f"{scratch}/out")
          .option("checkpointLocation", f"{scratch}/ck").trigger(processingTime="1 second").start())
     try:
-        time.sleep(6)
+        assert _wait_for_rows(spark, f"{scratch}/out")
     finally:
         q.stop()
     df = spark.read.parquet(f"{scratch}/out").toPandas()
@@ -100,3 +100,25 @@ def test_stream_lateness_follows_the_watermark_between_batches(spark, scratch):
     # The late row arrives in the very next batch and still counts on a stream;
     # the window at 30 s stays open because nothing moves the watermark past it.
     assert got == {0: 5, 5: 2}
+
+
+def test_generated_streams_obey_the_table_laws(spark, scratch):
+    from rillet.plans.io import NESTED_ORDERS
+    nested = generate.generate_stream(spark, NESTED_ORDERS, seed=7, rows_per_second=50,
+                                      sequences={"order_number": 1})
+    late = generate.late_order_feed_stream(spark, rows_per_second=50, seed=7)
+    qs = [nested.writeStream.format("parquet").option("path", f"{scratch}/nested")
+          .option("checkpointLocation", f"{scratch}/ck1").trigger(processingTime="1 second").start(),
+          late.writeStream.format("parquet").option("path", f"{scratch}/late")
+          .option("checkpointLocation", f"{scratch}/ck2").trigger(processingTime="1 second").start()]
+    try:
+        assert _wait_for_rows(spark, f"{scratch}/nested") and _wait_for_rows(spark, f"{scratch}/late")
+    finally:
+        for q in qs:
+            q.stop()
+    n = spark.read.parquet(f"{scratch}/nested")
+    assert n.count() > 0 and n.select("order_number").distinct().count() == n.count()
+    assert n.where(F.col("buyer.first_name").isNull() | F.col("price").isNull()).count() == 0
+    lt = spark.read.parquet(f"{scratch}/late").toPandas()
+    assert len(lt) > 0 and lt.id.is_unique
+    assert set(lt.arrival_ms - lt.event_time) <= {0, 1000, 2000, 3000, 4000}
