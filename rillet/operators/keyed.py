@@ -24,20 +24,24 @@ def grouped_sum(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                value: str, chunk: Column, name: str = "running") -> DataFrame:
-    """The key's 64-bit sum of non-null ``value`` up to and including each row."""
-    return keyed_scan(df, keys, order, [Running(name, "sum", F.col(value).cast("long"))], chunk)
+                value: str, chunk: Column, name: str = "running", **split) -> DataFrame:
+    """The key's 64-bit sum of non-null ``value`` up to and including each row.
+
+    ``split`` passes ``fine_chunk`` and ``hot_rows`` to the scan.
+    """
+    return keyed_scan(df, keys, order, [Running(name, "sum", F.col(value).cast("long"))], chunk,
+                      **split)
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                value: str, chunk: Column, name: str = "running_max") -> DataFrame:
+                value: str, chunk: Column, name: str = "running_max", **split) -> DataFrame:
     """The key's largest non-null ``value`` so far (state that only grows)."""
-    return keyed_scan(df, keys, order, [Running(name, "max", F.col(value))], chunk)
+    return keyed_scan(df, keys, order, [Running(name, "max", F.col(value))], chunk, **split)
 
 
 def running_max_record(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        value: str, tie_break: Sequence[Column], fields: Sequence[str],
-                       chunk: Column, name: str = "best") -> DataFrame:
+                       chunk: Column, name: str = "best", **split) -> DataFrame:
     """The whole record with the largest ``value`` so far, as struct ``name``.
 
     ``tie_break`` expressions decide between equal values: the larger wins,
@@ -49,12 +53,12 @@ def running_max_record(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                    *[t.alias(f"__tb{i}") for i, t in enumerate(tie_break)],
                    *[F.col(f).alias(f) for f in fields])
     cand = F.when(F.col(value).isNotNull(), rec)
-    return keyed_scan(df, keys, order, [Running(name, "max", cand)], chunk)
+    return keyed_scan(df, keys, order, [Running(name, "max", cand)], chunk, **split)
 
 
 def retract_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       value: str, chunk: Column, carry: Sequence[str],
-                      flag: str = "is_add", total: str = "total") -> DataFrame:
+                      flag: str = "is_add", total: str = "total", **split) -> DataFrame:
     """Changelog of the per-key running total.
 
     Every row updates its key: when the key had earlier rows, emit a
@@ -67,7 +71,7 @@ def retract_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         Running("__n_before", "count", F.lit(1), inclusive=False),
         Running("__before", "sum", v, inclusive=False),
         Running("__after", "sum", v),
-    ], chunk)
+    ], chunk, **split)
     pair = F.array(
         F.when(F.col("__n_before") > 0,
                F.struct(F.lit(False).alias(flag), F.col("__before").alias(total))),

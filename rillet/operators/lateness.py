@@ -25,7 +25,7 @@ from rillet.operators.scan import Running, keyed_scan, time_chunk
 
 def label_late(df: DataFrame, event_ms: str, arrival_order: Sequence[Column | str],
                arrival_ts: str, window_ms: int, delay_ms: int,
-               chunk_seconds: float = 1.0) -> DataFrame:
+               chunk_seconds: float = 1.0, **split) -> DataFrame:
     """Add ``window_start`` (timestamp) and ``is_late`` (boolean) to each row.
 
     ``event_ms`` is the event time in epoch milliseconds; rows where it is
@@ -33,7 +33,7 @@ def label_late(df: DataFrame, event_ms: str, arrival_order: Sequence[Column | st
     """
     scanned = keyed_scan(df, [], arrival_order,
                          [Running("__max_before", "max", F.col(event_ms), inclusive=False)],
-                         time_chunk(arrival_ts, chunk_seconds))
+                         time_chunk(arrival_ts, chunk_seconds), **split)
     start_ms = F.col(event_ms) - F.pmod(F.col(event_ms), F.lit(window_ms))
     watermark = F.col("__max_before") - F.lit(delay_ms)
     late = (F.when(F.col(event_ms).isNull(), F.lit(None).cast("boolean"))

@@ -19,6 +19,14 @@ two-level parallel prefix scan:
    execution broadcasts it when it is measured small, and otherwise the join
    stays a shuffle join that does not move the large side again.
 
+A burst can still put very many rows of one key into one chunk. With
+``fine_chunk`` and ``hot_rows``, chunks are counted first (a pre-aggregated
+pass) and those holding more than ``hot_rows`` rows are re-cut by
+``fine_chunk``, a finer order-preserving value (for example the
+millisecond); the chunk becomes the pair (coarse, fine), which still never
+decreases along the order. The list of hot chunks has at most
+rows / ``hot_rows`` entries.
+
 Supported folds are associative with null as identity: ``sum`` (null until
 the first non-null value), ``count`` (non-null values), ``max`` and ``min``.
 ``max`` works on structs too, which gives "the whole record with the largest
@@ -56,6 +64,10 @@ class Running:
     inclusive: bool = True
 
 
+# Chunks holding more rows than this are re-cut by their finer value.
+HOT_CHUNK_ROWS = 2_000_000
+
+
 def time_chunk(ts: Column | str, seconds: float = 1.0) -> Column:
     """An order-preserving chunk id: the bucket of ``ts`` of ``seconds`` width."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -76,20 +88,34 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-               measures: Sequence[Running], chunk: Column) -> DataFrame:
+               measures: Sequence[Running], chunk: Column, fine_chunk: Column | None = None,
+               hot_rows: int | None = None) -> DataFrame:
     """Add one column per ``measures`` entry holding its running value.
 
     ``keys`` may be empty (one global order). Null keys form their own group.
-    ``order`` must be a total order within a key, and ``chunk`` a long that
-    never decreases along ``order`` (see :func:`time_chunk`).
+    ``order`` must be a total order within a key, and ``chunk`` a value that
+    never decreases along ``order`` (see :func:`time_chunk`). ``fine_chunk``
+    and ``hot_rows`` split chunks holding more than ``hot_rows`` rows.
     """
     for m in measures:
         if m.kind not in _AGG:
             raise ValueError(f"unknown fold {m.kind!r}")
     vals = {m.name: f"__scan_v_{m.name}" for m in measures}
     key_col = [F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []
-    base = df.select("*", *key_col, chunk.alias(_CHUNK),
-                     *[m.value.alias(vals[m.name]) for m in measures])
+    key_names = [_KEY] if keys else []
+    tagged = df.select("*", *key_col, chunk.alias("__scan_coarse"),
+                       *([fine_chunk.alias("__scan_fine")] if fine_chunk is not None else []))
+    if fine_chunk is not None and hot_rows:
+        hot = (tagged.groupBy(*key_names, "__scan_coarse").count()
+               .where(F.col("count") > hot_rows)
+               .select(*key_names, "__scan_coarse", F.lit(True).alias("__scan_hot")))
+        tagged = tagged.join(hot, on=[*key_names, "__scan_coarse"], how="left")
+        chunk_value = F.struct(F.col("__scan_coarse").alias("c"),
+                               F.when(F.col("__scan_hot"), F.col("__scan_fine")).alias("f"))
+    else:
+        chunk_value = F.col("__scan_coarse")
+    base = tagged.select(*df.columns, *key_names, chunk_value.alias(_CHUNK),
+                         *[m.value.alias(vals[m.name]) for m in measures])
     group = [_KEY, _CHUNK] if keys else [_CHUNK]
 
     ordered = Window.partitionBy(*group).orderBy(*order)

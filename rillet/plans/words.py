@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import has_visible_char, split_tokens, token_rows
-from rillet.operators.scan import Running, keyed_scan, time_chunk
+from rillet.operators.scan import HOT_CHUNK_ROWS, Running, keyed_scan, time_chunk
 from rillet.sinks.keyvalue import upsert_hash
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, session_window_agg,
@@ -24,7 +24,14 @@ POISON_TOKEN = "word"
 # The stop word dropped before the rolling reduce.
 STOP_WORD = "spark"
 ARRIVAL_ORDER = ["arrival_ts", "line_id", "pos"]
+# Arrival-time chunks of the ordered operators; hot chunks are re-cut by
+# the millisecond.
 CHUNK_SECONDS = 1.0
+FINE_SECONDS = 0.001
+
+
+def _split() -> dict:
+    return {"fine_chunk": time_chunk("arrival_ts", FINE_SECONDS), "hot_rows": HOT_CHUNK_ROWS}
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +130,7 @@ def running_word_counts(tokens: DataFrame) -> DataFrame:
     """line_id, pos, word, count = occurrences of the word so far."""
     scanned = keyed_scan(tokens, ["word"], ARRIVAL_ORDER,
                          [Running("count", "count", F.lit(1))],
-                         time_chunk("arrival_ts", CHUNK_SECONDS))
+                         time_chunk("arrival_ts", CHUNK_SECONDS), **_split())
     return scanned.select("line_id", "pos", "word", "count")
 
 
@@ -159,7 +166,8 @@ ROLLING_REDUCE_SQL = RUNNING_COUNT_SQL.replace(
 def word_count_window_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word, each complete group of five consecutive occurrences."""
     tokens = token_stream_rows(lines(spark, tables_dir))
-    numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS))
+    numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS),
+                           **_split())
     last = F.max(F.struct("k", "line_id", "pos"))
     out = count_window_tumbling(numbered, ["word"], "k", 5, [
         F.count(F.lit(1)).alias("total"), last.alias("__last")])
@@ -186,7 +194,7 @@ def word_count_window_sliding(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per word, on every third occurrence, the count over its last five."""
     tokens = token_stream_rows(lines(spark, tables_dir))
     numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS),
-                           name="occ")
+                           name="occ", **_split())
     at = F.max(F.when(F.col("occ") == F.col("k"), F.struct("line_id", "pos")))
     out = count_window_sliding(numbered, ["word"], "occ", 5, 3, [
         F.count(F.lit(1)).alias("total"), at.alias("__at")], at_col="k")
