@@ -74,6 +74,23 @@ def time_chunk(ts: Column | str, seconds: float = 1.0) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(int(seconds * 1_000_000)))
 
 
+def chunk_ids(df: DataFrame, key_names: Sequence[str], coarse: str, fine: str | None,
+              hot_rows: int | None, name: str) -> DataFrame:
+    """Add chunk id column ``name``: the ``coarse`` value, or, for chunks of
+    a key holding more than ``hot_rows`` rows, the pair (coarse, ``fine``).
+
+    The hot chunks are found by a grouped count (partial aggregation before
+    the shuffle); there are at most rows / ``hot_rows`` of them.
+    """
+    if fine is None or not hot_rows:
+        return df.withColumn(name, F.col(coarse))
+    hot = (df.groupBy(*key_names, coarse).count().where(F.col("count") > hot_rows)
+           .select(*key_names, coarse, F.lit(True).alias("__hot")))
+    tagged = df.join(hot, on=[*key_names, coarse], how="left")
+    pair = F.struct(F.col(coarse).alias("c"), F.when(F.col("__hot"), F.col(fine)).alias("f"))
+    return tagged.withColumn(name, pair).drop("__hot")
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
@@ -105,16 +122,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     key_names = [_KEY] if keys else []
     tagged = df.select("*", *key_col, chunk.alias("__scan_coarse"),
                        *([fine_chunk.alias("__scan_fine")] if fine_chunk is not None else []))
-    if fine_chunk is not None and hot_rows:
-        hot = (tagged.groupBy(*key_names, "__scan_coarse").count()
-               .where(F.col("count") > hot_rows)
-               .select(*key_names, "__scan_coarse", F.lit(True).alias("__scan_hot")))
-        tagged = tagged.join(hot, on=[*key_names, "__scan_coarse"], how="left")
-        chunk_value = F.struct(F.col("__scan_coarse").alias("c"),
-                               F.when(F.col("__scan_hot"), F.col("__scan_fine")).alias("f"))
-    else:
-        chunk_value = F.col("__scan_coarse")
-    base = tagged.select(*df.columns, *key_names, chunk_value.alias(_CHUNK),
+    tagged = chunk_ids(tagged, key_names, "__scan_coarse",
+                       "__scan_fine" if fine_chunk is not None else None, hot_rows, _CHUNK)
+    base = tagged.select(*df.columns, *key_names, _CHUNK,
                          *[m.value.alias(vals[m.name]) for m in measures])
     group = [_KEY, _CHUNK] if keys else [_CHUNK]
 

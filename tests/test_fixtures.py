@@ -69,8 +69,8 @@ def test_triple_reasons(spark):
     assert sorted((r.f0, r.t) for r in good) == [("a", 7), ("a", 12)]
 
 
-@pytest.mark.parametrize("chunk", [1, 3, 7, 50])
-def test_sessions_match_brute_force(spark, chunk):
+@pytest.mark.parametrize("chunk,hot", [(1, None), (3, None), (7, 2), (50, None), (50, 3)])
+def test_sessions_match_brute_force(spark, chunk, hot):
     import random
     rng = random.Random(chunk)
     # Made-up clicks: a hot key, a null key and bursts with exact-gap steps.
@@ -81,7 +81,8 @@ def test_sessions_match_brute_force(spark, chunk):
             rows.append((key, t))
             t += rng.choice([0, 1, 2, 5, 5, 6, 20])
     df = spark.createDataFrame(rows, "k string, t long").withColumn("ts", F.timestamp_seconds("t"))
-    out = session_window_agg(df, ["k"], "ts", 5, [F.count(F.lit(1)).alias("n")], chunk_seconds=chunk)
+    out = session_window_agg(df, ["k"], "ts", 5, [F.count(F.lit(1)).alias("n")], chunk_seconds=chunk,
+                             fine_seconds=1, hot_rows=hot)
     got = sorted(((r.k or ""), r.s, r.e, r.n) for r in out.select(
         "k", F.unix_seconds("session_start").alias("s"), F.unix_seconds("session_end").alias("e"),
         "n").collect())
