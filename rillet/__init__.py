@@ -15,4 +15,13 @@ Packages:
 * ``rillet.plans`` - the named jobs built from the pieces above.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks (keyed state, row sinks, the SQLite source) run functions of
+# this package. Pickle them by value so executors need not have the package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
