@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions.text import token_rows
 from rillet.plans.words import POISON_TOKEN, STOP_WORD, clean_lines, fail_on_poison, poison_lines
 from rillet.streaming.sinks import batch_folder_writer
-from rillet.streaming.state import StreamRunning, keyed_running_stream
+from rillet.streaming.state import StreamRunning, count_windows_stream, keyed_running_stream
 
 EVERY_SECOND = {"processingTime": "1 second"}
 RUNNING_COUNT = T.StructType([
@@ -206,3 +206,12 @@ def retract_stream(orders: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("is_add"), F.col("after").alias("total")))
     rows = states.select("seq", "user_id", F.explode(pair).alias("c")).where(F.col("c").isNotNull())
     return rows.select("seq", "user_id", "c.is_add", "c.total")
+
+
+def order_count_windows_stream(orders: DataFrame, size: int = 5, slide: int = 3) -> DataFrame:
+    """user_id, k, money, seq: on every ``slide``-th order of a user, the
+    money over that user's last ``size`` orders, from bounded keyed state
+    (the row count and the last ``size - 1`` values)."""
+    out = count_windows_stream(orders, ["user_id"], ORDER_ARRIVAL, "money", size, slide,
+                               at_col="k", carry=["seq"])
+    return out.select("user_id", "k", F.col("total").alias("money"), "seq")
