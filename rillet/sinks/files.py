@@ -1,8 +1,10 @@
 """Text sinks: every record into one file, or spread over N files.
 
 Records are written one per line with a line feed. The one-file sink is for
-small results: a single task writes the file. The sharded sink spreads rows
-round-robin over at most N tasks, so no file holds more than its share.
+small results: a single task writes the file, while everything before the
+write still runs in parallel (a shuffle to one partition, not a coalesce
+that would pull the upstream work into that task). The sharded sink spreads
+rows round-robin over at most N tasks, so no file holds more than its share.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 
 def write_text_single(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write the one string column of ``df`` into exactly one text file."""
-    w = df.coalesce(1).write.mode("error")
+    w = df.repartition(1).write.mode("error")
     if compression:
         w = w.option("compression", compression)
     w.text(path)
