@@ -53,10 +53,16 @@ def run_with_restarts(start: Callable[[], StreamingQuery], restarts: int = RESTA
             time.sleep(delay_seconds)
 
 
+# State store kept in RocksDB on local disk, checkpointed to the shared
+# folder: for keyed state larger than executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None):
+def state_partitions(spark: SparkSession, partitions: int | None = None, rocksdb: bool = False):
     """Start queries inside this block with ``partitions`` shuffle/state
-    partitions (default: the cluster's default parallelism).
+    partitions (default: the cluster's default parallelism), and with the
+    RocksDB state store when ``rocksdb`` is set.
 
     A stateful query fixes its number of state partitions in its first
     checkpoint, and each query copies the session settings when it starts,
@@ -64,10 +70,17 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
     running queries. Size it to the cores that run the stream: every state
     partition costs a task and a state-store commit per micro-batch.
     """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

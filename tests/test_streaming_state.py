@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Running, keyed_scan, time_chunk
-from rillet.streaming.recovery import run_to_end
+from rillet.streaming.recovery import run_to_end, state_partitions
 from rillet.streaming.state import StreamRunning, keyed_running_stream
 
 # Made-up feed: a hot key, a null key, null values, two rows at one instant.
@@ -34,8 +34,8 @@ def _batch_truth(spark):
     return {r["s"]: tuple(r[m.name] for m in MEASURES) for r in out.collect()}
 
 
-@pytest.mark.parametrize("cuts", [[12], [3, 9], [1, 2, 5, 11]])
-def test_stream_equals_batch_for_any_cut(spark, scratch, cuts):
+@pytest.mark.parametrize("cuts,rocksdb", [([12], False), ([3, 9], True), ([1, 2, 5, 11], False)])
+def test_stream_equals_batch_for_any_cut(spark, scratch, cuts, rocksdb):
     truth = _batch_truth(spark)
     rows = _rows()
     bounds = [0, *cuts, len(rows)]
@@ -45,8 +45,9 @@ def test_stream_equals_batch_for_any_cut(spark, scratch, cuts):
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
     stream = stream.withColumn("ts", F.timestamp_seconds("t"))
     out = keyed_running_stream(stream, ["k"], ["ts", "s"], MEASURES, ["s", "k"])
-    q = (out.writeStream.format("parquet").option("path", f"{scratch}/out")
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    with state_partitions(spark, 2, rocksdb=rocksdb):
+        q = (out.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     run_to_end(q)
     got = {r["s"]: tuple(r[m.name] for m in MEASURES)
            for r in spark.read.parquet(f"{scratch}/out").collect()}
