@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions.text import token_rows
 from rillet.plans.words import POISON_TOKEN, STOP_WORD, clean_lines, fail_on_poison, poison_lines
 from rillet.streaming.sinks import batch_folder_writer
-from rillet.streaming.state import StreamRunning, count_windows_stream, keyed_running_stream
+from rillet.streaming.state import (
+    StreamRunning, count_windows_stream, keyed_running_stream, sessions_stream)
 
 EVERY_SECOND = {"processingTime": "1 second"}
 RUNNING_COUNT = T.StructType([
@@ -215,3 +216,18 @@ def order_count_windows_stream(orders: DataFrame, size: int = 5, slide: int = 3)
     out = count_windows_stream(orders, ["user_id"], ORDER_ARRIVAL, "money", size, slide,
                                at_col="k", carry=["seq"])
     return out.select("user_id", "k", F.col("total").alias("money"), "seq")
+
+
+def word_sessions_stream(lines: DataFrame, gap_seconds: float = 20.0,
+                         arrival: str | None = "arrival_ts") -> DataFrame:
+    """word, session_start, session_end, count per arrival-time session.
+
+    With ``arrival=None`` the clock is the arrival time and sessions close
+    after ``gap_seconds`` of wall-clock silence, also when no new line
+    arrives; with a recorded arrival column they close when the watermark
+    on it (declared by the caller with ``withWatermark``) passes their end.
+    """
+    stamped = lines.withColumn("__arrival", F.col(arrival) if arrival else F.current_timestamp())
+    tokens = token_rows(stamped, "line", keep=["__arrival"], token_col="word")
+    return sessions_stream(tokens, ["word"], "__arrival", gap_seconds,
+                           timeout="event" if arrival else "processing")

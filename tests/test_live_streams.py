@@ -122,3 +122,21 @@ def test_generated_streams_obey_the_table_laws(spark, scratch):
     lt = spark.read.parquet(f"{scratch}/late").toPandas()
     assert len(lt) > 0 and lt.id.is_unique
     assert set(lt.arrival_ms - lt.event_time) <= {0, 1000, 2000, 3000, 4000}
+
+
+def test_word_sessions_close_on_the_clock(spark, scratch):
+    from rillet.streaming.jobs import word_sessions_stream
+    # Made-up lines; they arrive once and the source then stays idle.
+    spark.createDataFrame([(1, "a b a"), (2, "b")], "line_id long, line string") \
+        .coalesce(1).write.parquet(f"{scratch}/in/b000")
+    lines = spark.readStream.schema("line_id long, line string").parquet(f"{scratch}/in/*")
+    with state_partitions(spark, 2):
+        q = (word_sessions_stream(lines, 2, arrival=None).writeStream.format("parquet")
+             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(processingTime="1 second").start())
+    try:
+        assert _wait_for_rows(spark, f"{scratch}/out")
+        got = {r["word"]: r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+        assert got == {"a": 2, "b": 2}
+    finally:
+        q.stop()
