@@ -53,3 +53,17 @@ def test_upsert_keeps_other_fields_verbatim(spark):
     updates = spark.createDataFrame([("a", "3"), ("d", "1")], "field string, value string")
     got = {r.field: r.value for r in upsert_hash(prior, updates).collect()}
     assert got == {"a": "3", "b": " 42", "c": "007", "d": "1"}
+
+
+def test_compacted_latest_equals_latest(spark, scratch):
+    from rillet.streaming.sinks import batch_folder_writer, compact_latest, read_latest
+    write = batch_folder_writer(f"{scratch}/batches")
+    # Made-up updates of two keys over three micro-batches.
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 5)]]):
+        write(spark.createDataFrame(rows, "k string, n long"), batch_id)
+    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    latest = {r.k: r.n for r in read_latest(spark, f"{scratch}/batches", ["k"]).collect()}
+    assert latest == {"a": 2, "b": 5}
+    compacted = {r.k: r.n for r in compact_latest(spark, f"{scratch}/batches", ["k"],
+                                                  f"{scratch}/snapshot").collect()}
+    assert compacted == latest
