@@ -75,3 +75,26 @@ def test_hot_chunk_is_cut_finer(spark):
     tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
     assert sorted(r.n for r in out.collect()) == list(range(1, n + 1))
+
+
+def _scan_lines(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+def test_filters_reach_the_scan(spark, sf0001):
+    scans = _scan_lines(orders.filter_money_threshold(spark, sf0001))
+    assert scans and all("GreaterThan(money,10)" in s for s in scans)
+
+
+@pytest.mark.parametrize("job,allowed", [
+    (words.batch_word_count, {"line"}),
+    (orders.order_money_rolling_sum, {"seq", "user_id", "money", "arrival_ts"}),
+    (orders.late_order_labels, {"seq", "event_time", "arrival_ts"}),
+    (activity.url_visit_sessions, {"username", "visit_ts"}),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_scans_read_only_needed_columns(spark, sf0001, job, allowed):
+    import re
+    for scan in _scan_lines(job(spark, sf0001)):
+        cols = set(re.findall(r"(\w+):", scan.split("ReadSchema: struct<", 1)[1]))
+        assert cols <= allowed, (cols, scan)
