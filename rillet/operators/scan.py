@@ -40,6 +40,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _KEY = "__scan_key"
 _CHUNK = "__scan_chunk"
@@ -47,6 +48,7 @@ _CHUNK = "__scan_chunk"
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 # Folding chunk summaries together: counts add up, the rest fold as themselves.
 _FOLD = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+_FOLD_KIND = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
 
 
 @dataclass(frozen=True)
@@ -106,13 +108,16 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                measures: Sequence[Running], chunk: Column, fine_chunk: Column | None = None,
-               hot_rows: int | None = None) -> DataFrame:
+               hot_rows: int | None = None, carry_factor: int | None = None) -> DataFrame:
     """Add one column per ``measures`` entry holding its running value.
 
     ``keys`` may be empty (one global order). Null keys form their own group.
     ``order`` must be a total order within a key, and ``chunk`` a value that
     never decreases along ``order`` (see :func:`time_chunk`). ``fine_chunk``
     and ``hot_rows`` split chunks holding more than ``hot_rows`` rows.
+    ``carry_factor`` folds the chunk summaries with the same scan, grouping
+    ``carry_factor`` consecutive chunks (for example 3600 one-second chunks
+    per hour), so a key with very many chunks is not folded by one task.
     """
     for m in measures:
         if m.kind not in _AGG:
@@ -136,11 +141,28 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
     summary = base.groupBy(*group).agg(*[
         _AGG[m.kind](vals[m.name]).alias(f"__scan_t_{m.name}") for m in measures])
-    earlier = (Window.partitionBy(_KEY).orderBy(_CHUNK) if keys else Window.orderBy(_CHUNK)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*group, *[
-        _FOLD[m.kind](f"__scan_t_{m.name}").over(earlier).alias(f"__scan_c_{m.name}")
-        for m in measures])
+    if carry_factor:
+        # Fold the summaries with the same scan one level up; rename the
+        # columns so the inner scan's own helper columns do not clash.
+        chunk_type = summary.schema[_CHUNK].dataType
+        first = F.col("__up_chunk.c") if isinstance(chunk_type, T.StructType) else F.col("__up_chunk")
+        outer = summary.select(*([F.col(_KEY).alias("__up_key")] if keys else []),
+                               F.col(_CHUNK).alias("__up_chunk"),
+                               *[F.col(f"__scan_t_{m.name}") for m in measures])
+        folds = [Running(f"__up_c_{m.name}", _FOLD_KIND[m.kind], F.col(f"__scan_t_{m.name}"),
+                         inclusive=False) for m in measures]
+        folded = keyed_scan(outer, ["__up_key"] if keys else [], ["__up_chunk"], folds,
+                            F.floor(first / F.lit(carry_factor)))
+        carry = folded.select(*([F.col("__up_key").alias(_KEY)] if keys else []),
+                              F.col("__up_chunk").alias(_CHUNK),
+                              *[F.col(f"__up_c_{m.name}").alias(f"__scan_c_{m.name}")
+                                for m in measures])
+    else:
+        earlier = (Window.partitionBy(_KEY).orderBy(_CHUNK) if keys else Window.orderBy(_CHUNK)) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select(*group, *[
+            _FOLD[m.kind](f"__scan_t_{m.name}").over(earlier).alias(f"__scan_c_{m.name}")
+            for m in measures])
 
     joined = local.join(carry, on=group, how="left")
     out = joined.select(
