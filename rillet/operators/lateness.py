@@ -10,7 +10,9 @@ its window is open.
 The largest-earlier-event-time is a global running maximum in arrival order.
 It is computed with :func:`rillet.operators.scan.keyed_scan` without keys, so
 the input is cut into arrival-time chunks and no task holds the whole feed;
-only the per-chunk maxima (one row per chunk) are folded in one place.
+only the per-chunk maxima are folded, and those are folded once more per
+hour of chunks (``carry_factor``), so one place folds one row per hour of
+feed rather than one per second.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from rillet.operators.scan import Running, keyed_scan, time_chunk
 
 def label_late(df: DataFrame, event_ms: str, arrival_order: Sequence[Column | str],
                arrival_ts: str, window_ms: int, delay_ms: int,
-               chunk_seconds: float = 1.0, **split) -> DataFrame:
+               chunk_seconds: float = 1.0, carry_factor: int | None = 3600,
+               **split) -> DataFrame:
     """Add ``window_start`` (timestamp) and ``is_late`` (boolean) to each row.
 
     ``event_ms`` is the event time in epoch milliseconds; rows where it is
@@ -33,7 +36,7 @@ def label_late(df: DataFrame, event_ms: str, arrival_order: Sequence[Column | st
     """
     scanned = keyed_scan(df, [], arrival_order,
                          [Running("__max_before", "max", F.col(event_ms), inclusive=False)],
-                         time_chunk(arrival_ts, chunk_seconds), **split)
+                         time_chunk(arrival_ts, chunk_seconds), carry_factor=carry_factor, **split)
     start_ms = F.col(event_ms) - F.pmod(F.col(event_ms), F.lit(window_ms))
     watermark = F.col("__max_before") - F.lit(delay_ms)
     late = (F.when(F.col(event_ms).isNull(), F.lit(None).cast("boolean"))

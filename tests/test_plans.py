@@ -54,15 +54,16 @@ def test_global_order_gathers_only_chunk_summaries(spark, sf0001):
     plan = orders.late_order_labels(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
     single = [i for i, line in enumerate(lines) if "SinglePartition" in line]
-    assert len(single) == 1
-    depth = len(lines[single[0]]) - len(lines[single[0]].lstrip(" :+-"))
-    subtree = []
-    for line in lines[single[0] + 1:]:
-        if len(line) - len(line.lstrip(" :+-")) <= depth:
-            break
-        subtree.append(line)
-    first = next(x for x in subtree if "HashAggregate" in x or "Scan" in x)
-    assert "HashAggregate" in first, plan
+    assert len(single) >= 1
+    for at in single:
+        depth = len(lines[at]) - len(lines[at].lstrip(" :+-"))
+        subtree = []
+        for line in lines[at + 1:]:
+            if len(line) - len(line.lstrip(" :+-")) <= depth:
+                break
+            subtree.append(line)
+        first = next(x for x in subtree if "HashAggregate" in x or "Scan" in x)
+        assert "HashAggregate" in first, plan
 
 
 def test_hot_chunk_is_cut_finer(spark):
