@@ -87,3 +87,18 @@ def test_console_lines(spark, sf001):
     out = io.console_sink(spark, sf001)
     assert out.count() == duck("SELECT count(*) AS n FROM order_events", sf001).n[0]
     assert out.where(~F.col("line").startswith("orders:")).count() == 0
+
+
+def test_generator_covers_declared_types(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([
+        T.StructField("flag", T.BooleanType()), T.StructField("tiny", T.ByteType()),
+        T.StructField("small", T.ShortType()), T.StructField("ratio", T.DoubleType()),
+        T.StructField("price", T.DecimalType(2, 2)), T.StructField("buyer", T.StringType()),
+        T.StructField("day", T.DateType()), T.StructField("at", T.TimestampType())])
+    df = generate.generate_table(spark, schema, 500, seed=3, string_length=2)
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+    rows = df.collect()
+    assert len(rows) == 500 and all(all(v is not None for v in r) for r in rows)
+    assert all(abs(float(r.price)) < 1 and len(r.buyer) == 2 for r in rows)
+    assert len({r.flag for r in rows}) == 2

@@ -72,3 +72,12 @@ def test_poison_fail_mode(spark):
     with pytest.raises(Exception, match="line_id 2"):
         words.fail_on_poison(df).collect()
     assert words.clean_lines(df).count() == 1
+
+
+def test_unicode_spaces_and_forms_stay_inside_tokens(spark):
+    # Made-up lines: no-break and ideographic spaces, composed and decomposed accents, CJK.
+    lines = ["café café", "a b a　b", "你好 你好", "Hello hello hello,"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r["word"]: r["count"] for r in words.word_counts(df).collect()}
+    assert got == {"café": 1, "café": 1, "a b": 1, "a　b": 1,
+                   "你好": 2, "Hello": 1, "hello": 1, "hello,": 1}
