@@ -228,6 +228,6 @@ def find_personal(docs: DataFrame, model: SpanModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(find, batch.column("text").to_pylist()), kind)],
                                              ["doc_id", "spans"])
 
-    schema = T.StructType([docs.schema["doc_id"]]).add(
-        "spans", "array<struct<start:bigint,kind:string,end:bigint,certain:boolean>>")
+    spans = T.StructType.fromDDL("spans array<struct<start:bigint,kind:string,end:bigint,certain:boolean>>")
+    schema = T.StructType([docs.schema["doc_id"], *spans.fields])
     return docs.select("doc_id", "text").mapInArrow(run, schema)
