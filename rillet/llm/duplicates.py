@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.graph import Forest, components, stored
+from rillet.llm.graph import Forest, components, likely_in, stored
 from rillet.llm.words import NON_SPACE, WordHasher, mix, text_slices
 
 #: Standard deviations by which a sketch overlap may fall below its expectation.
@@ -83,9 +83,9 @@ def _sketch(docs: DataFrame, words: int, k: int) -> DataFrame:
 def _clusters(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
     """(node, component) of nodes that share a rare retained value."""
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
-    frequent = values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1")
+    frequent = stored(values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1"), "frequent")
     # The unshared values of a node come first in its order; what is left of its prefix are shared ones.
-    shared = values.join(frequent, "value").groupBy("node").agg(
+    shared = likely_in(values, "value", frequent).join(frequent, "value").groupBy("node").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "value"))).alias("shared"))
     prefix = F.size("shared") - least_overlap(F.col("n"), k, similarity) + 1
     listed = stored(shared.where(prefix > 0).select("node", F.explode(
@@ -170,7 +170,8 @@ def _links(docs: DataFrame, tiled: DataFrame, words: int, k: int, similarity: fl
                  pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["node", "tile", "pairs", "shingles"]).filter(same)
 
-    texts = docs.select("doc_id", "text").join(tiled, F.col("doc_id").eqNullSafe(F.col("id"))).select(
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", tiled.select(F.col("id").alias("doc_id"))).join(
+        tiled, F.col("doc_id").eqNullSafe(F.col("id"))).select(
         "text", "node", "tile", "pairs")
     schema = T.StructType([*(texts.schema[c] for c in ("node", "tile", "pairs")), T.StructField("shingles", T.BinaryType())])
     placed = texts.mapInArrow(resolve, schema).select(

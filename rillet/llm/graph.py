@@ -19,6 +19,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_in(df: DataFrame, key: str, wanted: DataFrame, words: int = 1 << 18) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in the column ``key`` of ``wanted``.
+
+    Drops most others before a join has to move them. Each key sets one bit of
+    ``words`` 64-bit words; only those are broadcast, whatever the size of ``wanted``.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(words * 64))
+    bits = wanted.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(p & 63 AS INT))")).alias("__bits"))
+    return df.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("__word")).where(
+        F.bit_get("__bits", F.pmod(place, F.lit(64)).cast("int")) == 1).drop("__word", "__bits")
+
+
 class Forest:
     """Union-find over the integers below ``n``."""
 
