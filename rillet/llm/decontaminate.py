@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.graph import stored
+from rillet.llm.graph import stored, without_ids
 from rillet.llm.words import ALPHANUMERIC, WordHasher, text_slices
 
 _SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -247,7 +247,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, max
 
     All columns and all other rows stay as they are. A row counts by its id:
     where rows with different texts share an id, one contaminated text removes
-    them all. Rows without an id stay.
+    them all.
     """
     bad = find_overlaps(docs, items, window).where(contaminated(max_share)).select("doc_id").distinct()
-    return docs.join(stored(bad, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(bad, "contaminated"))

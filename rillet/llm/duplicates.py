@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.graph import Forest, components, likely_in, stored
+from rillet.llm.graph import Forest, components, flagged, likely_in, stored
 from rillet.llm.words import NON_SPACE, WordHasher, mix, text_slices
 
 #: Standard deviations by which a sketch overlap may fall below its expectation.
@@ -85,7 +85,7 @@ def _clusters(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
     frequent = stored(values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1"), "frequent")
     # The unshared values of a node come first in its order; what is left of its prefix are shared ones.
-    shared = likely_in(values, "value", frequent).join(frequent, "value").groupBy("node").agg(
+    shared = likely_in(values, ["value"], frequent).join(frequent, "value").groupBy("node").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "value"))).alias("shared"))
     prefix = F.size("shared") - least_overlap(F.col("n"), k, similarity) + 1
     listed = stored(shared.where(prefix > 0).select("node", F.explode(
@@ -170,9 +170,9 @@ def _links(docs: DataFrame, tiled: DataFrame, words: int, k: int, similarity: fl
                  pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["node", "tile", "pairs", "shingles"]).filter(same)
 
-    texts = likely_in(docs.select("doc_id", "text"), "doc_id", tiled.select(F.col("id").alias("doc_id"))).join(
-        tiled, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "text", "node", "tile", "pairs")
+    wanted = tiled.select(F.col("id").alias("doc_id"))
+    texts = likely_in(docs.select("doc_id", "text"), ["doc_id"], wanted).join(
+        tiled, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "tile", "pairs")
     schema = T.StructType([*(texts.schema[c] for c in ("node", "tile", "pairs")), T.StructField("shingles", T.BinaryType())])
     placed = texts.mapInArrow(resolve, schema).select(
         "node", "tile", "shingles", F.explode("pairs").alias("pair")).select(
@@ -228,6 +228,8 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, similarity: float =
     # One row per id is enough: rows of a group that share its smallest id are told apart below.
     groups = found.groupBy("doc_id").agg(F.min("component_id").alias("__least"), F.max("kept").alias("__kept"), F.count("*").alias("__n"))
     marked = stored(groups.where("not __kept or __n > 1").withColumnRenamed("doc_id", "__id"), "near_duplicates")
-    joined = docs.join(marked, F.col("doc_id").eqNullSafe(F.col("__id")), "left").where("__kept is null or __kept")
-    single = joined.where("__n is null").select(docs.columns)
-    return single.union(joined.where("__n is not null").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    rows = flagged(docs, ["doc_id"], marked.select(F.col("__id").alias("doc_id")))
+    joined = rows.where("__likely").join(marked, F.col("doc_id").eqNullSafe(F.col("__id")), "left").where("__kept is null or __kept")
+    several = joined.where("__n is not null").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return (rows.where("not __likely").select(docs.columns)
+            .union(joined.where("__n is null").select(docs.columns)).union(several))

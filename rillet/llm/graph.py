@@ -19,17 +19,31 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def likely_in(df: DataFrame, key: str, wanted: DataFrame, words: int = 1 << 18) -> DataFrame:
-    """Rows of ``df`` whose ``key`` may be in the column ``key`` of ``wanted``.
+def flagged(df: DataFrame, keys: list[str], wanted: DataFrame, words: int = 1 << 18) -> DataFrame:
+    """Add ``__likely``: false only for rows whose ``keys`` are not in ``wanted``.
 
-    Drops most others before a join has to move them. Each key sets one bit of
-    ``words`` 64-bit words; only those are broadcast, whatever the size of ``wanted``.
+    Rows without a partner need not be moved by a join. Each key sets one bit of ``words``
+    64-bit words; only those are broadcast, whatever the size of ``wanted``.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(words * 64))
+    place = F.pmod(F.xxhash64(*keys), F.lit(words * 64))
     bits = wanted.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("__word")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(p & 63 AS INT))")).alias("__bits"))
-    return df.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("__word")).where(
-        F.bit_get("__bits", F.pmod(place, F.lit(64)).cast("int")) == 1).drop("__word", "__bits")
+    likely = F.coalesce(F.bit_get("__bits", F.pmod(place, F.lit(64)).cast("int")) == 1, F.lit(False))
+    return df.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("__word"), "left").withColumn(
+        "__likely", likely).drop("__word", "__bits")
+
+
+def likely_in(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``keys`` are not in ``wanted``."""
+    return flagged(df, keys, wanted).where("__likely").drop("__likely")
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Documents whose doc_id is not in ``unwanted`` (doc_id), null included."""
+    rows = flagged(docs, ["doc_id"], unwanted)
+    gone = unwanted.select(F.col("doc_id").alias("__id"))
+    checked = rows.where("__likely").join(gone, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    return rows.where("not __likely").union(checked).select(docs.columns)
 
 
 class Forest:

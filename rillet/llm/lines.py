@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.graph import stored
+from rillet.llm.graph import flagged, likely_in, stored
 from rillet.llm.mixing import WORD
 
 _CHARS = 1 << 24  # characters are counted above the words in one number
@@ -86,7 +86,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = 50) -> DataFrame:
                    .select("doc_id", "__text", F.get(F.col("x.i"), F.col("y.first")).alias("first"),
                            F.get(F.col("x.i"), F.col("y.last")).alias("last"), "y.name", "y.size"), "stretches")
     again = found.groupBy("name", "size").agg(F.count("*").alias("c")).where("c > 1").drop("c")
-    copies = stored(found.join(again, ["name", "size"]).distinct(), "copies")
+    again = stored(again, "repeated")
+    copies = stored(likely_in(found, ["name", "size"], again).join(again, ["name", "size"]).distinct(), "copies")
     place = F.struct("doc_id", "__text", "first", "last")
     original = copies.groupBy("name", "size").agg(F.min(place).alias("original"))
     return (copies.join(original, ["name", "size"]).where(~place.eqNullSafe(F.col("original")))
@@ -103,13 +104,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     id and text are one document and cut nothing from each other.
     """
     cuts = stored(repeated_stretches(docs, min_words), "cuts").select(F.col("doc_id").alias("__id"), "__text", "__cut")
-    joined = docs.withColumn("__hash", F.xxhash64("text")).join(
+    rows = flagged(docs.withColumn("__hash", F.xxhash64("text")), ["doc_id", "__hash"],
+                   cuts.select(F.col("__id").alias("doc_id"), F.col("__text").alias("__hash")))
+    joined = rows.where("__likely").join(
         cuts, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text")), "left")
     lines = F.split("text", "\n")
     gone = F.array_distinct(F.flatten(F.transform("__cut", lambda c: F.sequence(c["first"], c["last"]))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    out = joined.withColumn("__kept", F.when(F.col("__cut").isNotNull(), kept))
-    return out.select(*[F.when(F.col("__cut").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c)
-                        for c in docs.columns],
-                      F.when(F.col("__cut").isNull(), 0).otherwise(F.size(lines) - F.size("__kept")).cast("long").alias("n_cut"))
+    changed = joined.select(
+        *[F.when(F.col("__cut").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        F.when(F.col("__cut").isNull(), 0).otherwise(F.size(gone)).cast("long").alias("n_cut"))
+    return rows.where("not __likely").select(*docs.columns, F.lit(0).cast("long").alias("n_cut")).union(changed)
