@@ -80,8 +80,6 @@ def repeated_stretches(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ends = F.size("x") - 1
     back = F.transform(_stretches(rn, rs, min_words, 1), lambda y: F.struct(
         (ends - y["last"]).alias("first"), (ends - y["first"]).alias("last"), y["name"], y["size"]))
-    # A line goes together with the blank lines below it.
-    below = F.coalesce(F.get(F.col("x.i"), F.col("y.last") + 1), F.col("n"))
     found = stored(df.select("doc_id", "__text", "x", F.explode(F.concat(_stretches(n, s, min_words, 0), back)).alias("y"))
                    .select("doc_id", "__text", F.get(F.col("x.i"), F.col("y.first")).alias("first"),
                            F.get(F.col("x.i"), F.col("y.last")).alias("last"), "y.name", "y.size"), "stretches")
@@ -97,8 +95,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Documents (doc_id, text, ...) without later copies of repeated line runs.
 
-    A run counts if it has ``min_words`` words or more; blank lines don't break it
-    and are cut with the line above them. The first copy, in the order of doc_id and
+    A run counts if it has ``min_words`` words or more; blank lines inside don't break it
+    and are cut with it. The first copy, in the order of doc_id and
     line, stays. All rows and columns stay, and ``n_cut`` is added, the number of lines
     cut. A text may end up empty. Null and empty texts stay as they are; rows with equal
     id and text are one document and cut nothing from each other.
