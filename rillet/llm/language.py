@@ -70,6 +70,7 @@ class ByteTagger:
 
     def label(self, x: np.ndarray) -> np.ndarray:
         """Sums of the probabilities over the bytes of each stretch: (stretch, language)."""
+        x = x.astype(np.intp)
         p = self.probabilities(x, self._glance("f", x), self._glance("b", x[::-1])[::-1])
         p *= (x != _PAD)[:, None]
         return p.sum(axis=0).T
@@ -147,7 +148,7 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as (position, stretch) bytes, and the text of each stretch."""
     raw = [(t or "").encode() for t in texts.to_pylist()]
     sizes = np.array([-(-len(t) // STRETCH) for t in raw], np.int64)
-    out, at = np.full((sizes.sum(), STRETCH), _PAD, np.int64), 0
+    out, at = np.full((sizes.sum(), STRETCH), _PAD, np.int16), 0
     flat = out.ravel()
     for t, n in zip(raw, sizes):
         flat[at:at + len(t)] = np.frombuffer(t, np.uint8)

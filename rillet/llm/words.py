@@ -84,8 +84,12 @@ class WordHasher:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, or one row."""
+                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``max_bytes`` of text, or one row.
+
+    Memory that a batch took is handed back before the next one, since Python workers
+    live on between tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes.astype(np.int64)) // max_bytes
@@ -93,3 +97,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
