@@ -16,10 +16,8 @@ from rillet.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    spark = build_session("local[4]", shuffle_partitions=4, app_name="rillet-tests")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rillet-ckpt-"))
-    yield spark
+    yield build_session("local[4]", shuffle_partitions=4, app_name="rillet-tests",
+                        extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="rillet-ckpt-")})
 
 
 @pytest.fixture(scope="session")
