@@ -20,7 +20,7 @@ def _strip_trailing(col: Column, sep: str) -> Column:
     if sep == " ":
         # rtrim with no argument removes trailing U+0020 only.
         return F.rtrim(col)
-    return F.regexp_replace(col, re.escape(sep) + "+$", "")
+    return F.regexp_replace(col, re.escape(sep) + r"+\z", "")
 
 
 def split_fields(col: Column | str, sep: str) -> Column:

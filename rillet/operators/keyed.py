@@ -27,7 +27,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
                 value: str, chunk: Column, name: str = "running", **split) -> DataFrame:
     """The key's 64-bit sum of non-null ``value`` up to and including each row.
 
-    ``split`` passes ``fine_chunk`` and ``hot_rows`` to the scan.
+    ``split`` is passed on to the scan.
     """
     return keyed_scan(df, keys, order, [Running(name, "sum", F.col(value).cast("long"))], chunk,
                       **split)

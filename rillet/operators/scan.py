@@ -19,14 +19,6 @@ two-level parallel prefix scan:
    execution broadcasts it when it is measured small, and otherwise the join
    stays a shuffle join that does not move the large side again.
 
-A burst can still put very many rows of one key into one chunk. With
-``fine_chunk`` and ``hot_rows``, chunks are counted first (a pre-aggregated
-pass) and those holding more than ``hot_rows`` rows are re-cut by
-``fine_chunk``, a finer order-preserving value (for example the
-millisecond); the chunk becomes the pair (coarse, fine), which still never
-decreases along the order. The list of hot chunks has at most
-rows / ``hot_rows`` entries.
-
 Supported folds are associative with null as identity: ``sum`` (null until
 the first non-null value), ``count`` (non-null values), ``max`` and ``min``.
 ``max`` works on structs too, which gives "the whole record with the largest
@@ -40,7 +32,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _KEY = "__scan_key"
 _CHUNK = "__scan_chunk"
@@ -66,33 +57,12 @@ class Running:
     inclusive: bool = True
 
 
-# Chunks holding more rows than this are re-cut by their finer value.
-HOT_CHUNK_ROWS = 2_000_000
-
-
 def time_chunk(ts: Column | str, seconds: float = 1.0) -> Column:
     """An order-preserving chunk id: the bucket of ``ts`` of ``seconds`` width."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(c) / F.lit(int(seconds * 1_000_000)))
 
 
-def chunk_ids(df: DataFrame, key_names: Sequence[str], coarse: str, fine: str | None,
-              hot_rows: int | None, name: str) -> DataFrame:
-    """Add chunk id column ``name``: the ``coarse`` value, or, for chunks of
-    a key holding more than ``hot_rows`` rows, the pair (coarse, ``fine``).
-
-    The hot chunks are found by a grouped count (partial aggregation before
-    the shuffle); there are at most rows / ``hot_rows`` of them.
-    """
-    if fine is None or not hot_rows:
-        return df.withColumn(name, F.col(coarse))
-    hot = (df.groupBy(*key_names, coarse).count().where(F.col("count") > hot_rows)
-           .select(*key_names, coarse, F.lit(True).alias("__hot")))
-    tagged = df.join(hot, on=[*key_names, coarse], how="left")
-    pair = F.struct(F.col(coarse).alias("c"), F.when(F.col("__hot"), F.col(fine)).alias("f"))
-    return tagged.withColumn(name, pair).drop("__hot")
-
-
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
@@ -107,14 +77,12 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-               measures: Sequence[Running], chunk: Column, fine_chunk: Column | None = None,
-               hot_rows: int | None = None, carry_factor: int | None = None) -> DataFrame:
+               measures: Sequence[Running], chunk: Column, carry_factor: int | None = None) -> DataFrame:
     """Add one column per ``measures`` entry holding its running value.
 
     ``keys`` may be empty (one global order). Null keys form their own group.
     ``order`` must be a total order within a key, and ``chunk`` a value that
-    never decreases along ``order`` (see :func:`time_chunk`). ``fine_chunk``
-    and ``hot_rows`` split chunks holding more than ``hot_rows`` rows.
+    never decreases along ``order`` (see :func:`time_chunk`).
     ``carry_factor`` folds the chunk summaries with the same scan, grouping
     ``carry_factor`` consecutive chunks (for example 3600 one-second chunks
     per hour), so a key with very many chunks is not folded by one task.
@@ -125,10 +93,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     vals = {m.name: f"__scan_v_{m.name}" for m in measures}
     key_col = [F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []
     key_names = [_KEY] if keys else []
-    tagged = df.select("*", *key_col, chunk.alias("__scan_coarse"),
-                       *([fine_chunk.alias("__scan_fine")] if fine_chunk is not None else []))
-    tagged = chunk_ids(tagged, key_names, "__scan_coarse",
-                       "__scan_fine" if fine_chunk is not None else None, hot_rows, _CHUNK)
+    tagged = df.select("*", *key_col, chunk.alias(_CHUNK))
     base = tagged.select(*df.columns, *key_names, _CHUNK,
                          *[m.value.alias(vals[m.name]) for m in measures])
     group = [_KEY, _CHUNK] if keys else [_CHUNK]
@@ -144,15 +109,13 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     if carry_factor:
         # Fold the summaries with the same scan one level up; rename the
         # columns so the inner scan's own helper columns do not clash.
-        chunk_type = summary.schema[_CHUNK].dataType
-        first = F.col("__up_chunk.c") if isinstance(chunk_type, T.StructType) else F.col("__up_chunk")
         outer = summary.select(*([F.col(_KEY).alias("__up_key")] if keys else []),
                                F.col(_CHUNK).alias("__up_chunk"),
                                *[F.col(f"__scan_t_{m.name}") for m in measures])
         folds = [Running(f"__up_c_{m.name}", _FOLD_KIND[m.kind], F.col(f"__scan_t_{m.name}"),
                          inclusive=False) for m in measures]
         folded = keyed_scan(outer, ["__up_key"] if keys else [], ["__up_chunk"], folds,
-                            F.floor(first / F.lit(carry_factor)))
+                            F.floor(F.col("__up_chunk") / F.lit(carry_factor)))
         carry = folded.select(*([F.col("__up_key").alias(_KEY)] if keys else []),
                               F.col("__up_chunk").alias(_CHUNK),
                               *[F.col(f"__up_c_{m.name}").alias(f"__scan_c_{m.name}")

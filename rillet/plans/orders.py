@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import keyed, routing
 from rillet.operators.lateness import label_late
-from rillet.operators.scan import HOT_CHUNK_ROWS, time_chunk
+from rillet.operators.scan import time_chunk
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, time_window_agg)
 from rillet.session import job_folder
@@ -23,7 +23,6 @@ ARRIVAL_ORDER = ["arrival_ts", "seq"]
 # Arrival-time chunks of the ordered operators; hot chunks are re-cut by
 # the millisecond.
 CHUNK_SECONDS = 1.0
-FINE_SECONDS = 0.001
 # Event-time window of the late-order jobs and the disorder it tolerates.
 WINDOW_MS = 5_000
 DELAY_MS = 3_000
@@ -37,9 +36,6 @@ def _chunk():
     return time_chunk("arrival_ts", CHUNK_SECONDS)
 
 
-def _split() -> dict:
-    return {"fine_chunk": time_chunk("arrival_ts", FINE_SECONDS), "hot_rows": HOT_CHUNK_ROWS}
-
 
 def _money_sum():
     return F.sum(F.col("money").cast("long"))
@@ -60,8 +56,7 @@ FROM order_events GROUP BY user_id
 def order_money_rolling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On every order, its user's running money total in arrival order."""
     df = orders(spark, tables_dir).select("seq", "user_id", "money", "arrival_ts")
-    out = keyed.running_sum(df, ["user_id"], ARRIVAL_ORDER, "money", _chunk(), "running_money",
-                            **_split())
+    out = keyed.running_sum(df, ["user_id"], ARRIVAL_ORDER, "money", _chunk(), "running_money")
     return out.select("seq", "user_id", "running_money")
 
 
@@ -75,8 +70,7 @@ FROM order_events
 def user_running_max_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On every order, its user's largest money so far (null while unset)."""
     df = orders(spark, tables_dir).select("seq", "user_id", "money", "arrival_ts")
-    out = keyed.running_max(df, ["user_id"], ARRIVAL_ORDER, "money", _chunk(), "max_money",
-                            **_split())
+    out = keyed.running_max(df, ["user_id"], ARRIVAL_ORDER, "money", _chunk(), "max_money")
     return out.select("seq", "user_id", "max_money")
 
 
@@ -94,7 +88,7 @@ def user_max_money_record(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           "order_id", "event_time")
     tie = [-F.unix_micros("arrival_ts"), -F.col("seq")]
     out = keyed.running_max_record(df, ["user_id"], ARRIVAL_ORDER, "money", tie,
-                                   ["seq", "order_id", "event_time"], _chunk(), **_split())
+                                   ["seq", "order_id", "event_time"], _chunk())
     return out.select("seq", "user_id", F.col("best.seq").alias("best_seq"),
                       F.col("best.order_id").alias("best_order_id"),
                       F.col("best.money").alias("best_money"),
@@ -117,7 +111,7 @@ def retract_user_money_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     """Changelog of per-user money totals: retract the old, add the new."""
     df = orders(spark, tables_dir).select("seq", "user_id", "money", "arrival_ts")
     return keyed.retract_changelog(df, ["user_id"], ARRIVAL_ORDER, "money", _chunk(),
-                                   carry=["seq", "user_id"], **_split())
+                                   carry=["seq", "user_id"])
 
 
 RETRACT_SQL = """
@@ -200,7 +194,7 @@ def user_money_tumbling_event(spark: SparkSession, tables_dir: str) -> DataFrame
     """Money per user per 5 s event-time window, late orders dropped."""
     df = orders(spark, tables_dir).select("user_id", "money", "event_time", "arrival_ts", "seq")
     labelled = label_late(df, "event_time", ARRIVAL_ORDER, "arrival_ts", WINDOW_MS, DELAY_MS,
-                         CHUNK_SECONDS, **_split())
+                         CHUNK_SECONDS)
     kept = labelled.where(F.col("is_late") == F.lit(False))
     out = kept.groupBy("user_id", "window_start").agg(
         _money_sum().alias("money"), F.count(F.lit(1)).alias("orders"))
@@ -233,7 +227,7 @@ def late_order_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order with its 5 s window start and whether it would be late."""
     df = orders(spark, tables_dir).select("seq", "event_time", "arrival_ts")
     out = label_late(df, "event_time", ARRIVAL_ORDER, "arrival_ts", WINDOW_MS, DELAY_MS,
-                         CHUNK_SECONDS, **_split())
+                         CHUNK_SECONDS)
     return out.select("seq", "window_start", "is_late")
 
 
@@ -279,7 +273,7 @@ FROM order_events GROUP BY user_id, epoch_us(arrival_ts) // 5000000
 def order_count_window_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, money over each complete group of five consecutive orders."""
     df = orders(spark, tables_dir).select("user_id", "money", "seq", "arrival_ts")
-    numbered = row_numbers(df, ["user_id"], ARRIVAL_ORDER, _chunk(), **_split())
+    numbered = row_numbers(df, ["user_id"], ARRIVAL_ORDER, _chunk())
     out = count_window_tumbling(numbered, ["user_id"], "k", 5, [
         _money_sum().alias("money"), F.max(F.struct("k", "seq")).alias("__last")])
     return out.select("user_id", "window_no", "money", F.col("__last.seq").alias("last_seq"))
@@ -297,7 +291,7 @@ FROM n GROUP BY user_id, (k - 1) // 5 HAVING count(*) = 5
 def order_count_window_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, on every third order, money over that user's last five."""
     df = orders(spark, tables_dir).select("user_id", "money", "seq", "arrival_ts")
-    numbered = row_numbers(df, ["user_id"], ARRIVAL_ORDER, _chunk(), name="occ", **_split())
+    numbered = row_numbers(df, ["user_id"], ARRIVAL_ORDER, _chunk(), name="occ")
     at_seq = F.max(F.when(F.col("occ") == F.col("k"), F.col("seq")))
     out = count_window_sliding(numbered, ["user_id"], "occ", 5, 3, [
         _money_sum().alias("money"), at_seq.alias("seq")], at_col="k")

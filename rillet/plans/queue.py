@@ -103,12 +103,17 @@ def parse_pairs(recs: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_triples(recs: DataFrame, unit: str, strict: bool = False) -> DataFrame:
     """f0, f1 and ts of every valid triple; the third field is epoch time in
-    ``unit`` ("ms" or "s")."""
+    ``unit`` ("ms" or "s"). Times that a timestamp cannot hold are left out."""
     df = with_fields(recs).withColumn("__r", triple_reason())
     if strict:
         df = df.where(fail_if(F.col("__r"), F.col("value")))
     n = parse_integer(F.col("__f")[2], "bigint")
+    most = (2**63 - 1) // (1_000 if unit == "ms" else 1_000_000)
+    n = F.when(n.between(-most, most), n)
     ts = F.timestamp_millis(n) if unit == "ms" else F.timestamp_seconds(n)
+    if strict:
+        df = df.where(fail_if(F.when(n.isNull(), "range"), F.col("value")))
+    df = df.where(F.col("__r").isNotNull() | n.isNotNull())
     return df.where(F.col("__r").isNull()).select(
         F.col("__f")[0].alias("f0"), F.col("__f")[1].alias("f1"), ts.alias("ts"))
 

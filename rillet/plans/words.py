@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import has_visible_char, split_tokens, token_rows
-from rillet.operators.scan import HOT_CHUNK_ROWS, Running, keyed_scan, time_chunk
+from rillet.operators.scan import Running, keyed_scan, time_chunk
 from rillet.sinks.keyvalue import upsert_hash
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, session_window_agg,
@@ -24,15 +24,10 @@ POISON_TOKEN = "word"
 # The stop word dropped before the rolling reduce.
 STOP_WORD = "spark"
 ARRIVAL_ORDER = ["arrival_ts", "line_id", "pos"]
-# Arrival-time chunks of the ordered operators; hot chunks are re-cut by
-# the millisecond.
+# Arrival-time chunks of the ordered operators.
 CHUNK_SECONDS = 1.0
-FINE_SECONDS = 0.001
 
 
-def _split() -> dict:
-    return {"fine_chunk": time_chunk("arrival_ts", FINE_SECONDS), "hot_rows": HOT_CHUNK_ROWS}
-
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
@@ -98,11 +93,10 @@ def clean_lines(lines_df: DataFrame, token: str = POISON_TOKEN) -> DataFrame:
 
 
 def fail_on_poison(lines_df: DataFrame, token: str = POISON_TOKEN) -> DataFrame:
-    """The lines, unchanged; evaluating a poison line raises an error naming it."""
+    """The lines, unchanged; any job that reads a poison line fails with an error naming it."""
     hit = F.coalesce(F.array_contains(split_tokens("line"), token), F.lit(False))
     msg = F.concat(F.lit(f"poison token '{token}' in line_id "), F.col("line_id").cast("string"))
-    return lines_df.select(*[F.when(hit, F.raise_error(msg)).otherwise(F.col(c)).alias(c)
-                             if c == "line" else F.col(c) for c in lines_df.columns])
+    return lines_df.where(F.when(hit, F.raise_error(msg).cast("boolean")).otherwise(True))
 
 
 def quarantine_poison_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +124,7 @@ def running_word_counts(tokens: DataFrame) -> DataFrame:
     """line_id, pos, word, count = occurrences of the word so far."""
     scanned = keyed_scan(tokens, ["word"], ARRIVAL_ORDER,
                          [Running("count", "count", F.lit(1))],
-                         time_chunk("arrival_ts", CHUNK_SECONDS), **_split())
+                         time_chunk("arrival_ts", CHUNK_SECONDS))
     return scanned.select("line_id", "pos", "word", "count")
 
 
@@ -166,8 +160,7 @@ ROLLING_REDUCE_SQL = RUNNING_COUNT_SQL.replace(
 def word_count_window_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word, each complete group of five consecutive occurrences."""
     tokens = token_stream_rows(lines(spark, tables_dir))
-    numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS),
-                           **_split())
+    numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS))
     last = F.max(F.struct("k", "line_id", "pos"))
     out = count_window_tumbling(numbered, ["word"], "k", 5, [
         F.count(F.lit(1)).alias("total"), last.alias("__last")])
@@ -194,7 +187,7 @@ def word_count_window_sliding(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per word, on every third occurrence, the count over its last five."""
     tokens = token_stream_rows(lines(spark, tables_dir))
     numbered = row_numbers(tokens, ["word"], ARRIVAL_ORDER, time_chunk("arrival_ts", CHUNK_SECONDS),
-                           name="occ", **_split())
+                           name="occ")
     at = F.max(F.when(F.col("occ") == F.col("k"), F.struct("line_id", "pos")))
     out = count_window_sliding(numbered, ["word"], "occ", 5, 3, [
         F.count(F.lit(1)).alias("total"), at.alias("__at")], at_col="k")

@@ -51,7 +51,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("__split"),
                     F.monotonically_increasing_id().alias("__pos"),
-                    F.regexp_replace("value", "\r$", "").alias("line")))
+                    F.regexp_replace("value", "\r\\z", "").alias("line")))
     numbered = keyed_scan(text, ["path"], ["__split", "__pos"],
                           [Running("line_no", "count", F.lit(1))], F.col("__split"))
     return numbered.select("path", F.col("line_no").cast("int").alias("line_no"), "line")

@@ -20,9 +20,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of the CSV files at ``path`` with ``schema``."""
     reader = (spark.readStream if stream else spark.read).schema(schema) \
         .option("header", "false").option("quote", "\u0000") \
-        .option("timestampFormat", timestamp_format)
-    if not stream:
-        reader = reader.option("mode", mode)
+        .option("timestampFormat", timestamp_format).option("mode", mode)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(path)

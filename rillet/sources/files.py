@@ -18,7 +18,7 @@ LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def _strip_cr(df: DataFrame) -> DataFrame:
-    return df.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return df.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

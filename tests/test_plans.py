@@ -66,13 +66,13 @@ def test_global_order_gathers_only_chunk_summaries(spark, sf0001):
         assert "HashAggregate" in first, plan
 
 
-def test_hot_chunk_is_cut_finer(spark):
+def test_narrow_chunks_spread_a_burst(spark):
     # Made-up burst: one key's rows all fall in the same second.
     n = 3000
     df = spark.range(n).select(F.lit(1).alias("k"), F.col("id").alias("s"),
                                F.timestamp_micros(F.col("id") * 100).alias("ts"))
-    out = keyed_scan(df, ["k"], ["ts", "s"], [Running("n", "count", F.lit(1))], time_chunk("ts", 1),
-                     fine_chunk=time_chunk("ts", 0.01), hot_rows=500)
+    out = keyed_scan(df, ["k"], ["ts", "s"], [Running("n", "count", F.lit(1))],
+                     time_chunk("ts", 0.01))
     tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
     assert sorted(r.n for r in out.collect()) == list(range(1, n + 1))

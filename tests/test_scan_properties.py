@@ -26,16 +26,15 @@ def _ordered(data):
 
 @SETTINGS
 @given(rows=st.lists(ROW, min_size=1, max_size=40), width=st.sampled_from([0.5, 1, 2, 5, 100]),
-       hot=st.sampled_from([None, 1, 3]), factor=st.sampled_from([None, 2, 3]))
-def test_scan_equals_brute_force(spark, rows, width, hot, factor):
+       factor=st.sampled_from([None, 2, 3]))
+def test_scan_equals_brute_force(spark, rows, width, factor):
     data, df = _frame(spark, rows)
     v = F.col("v").cast("long")
-    fine = time_chunk("ts", 1) if hot else None
     out = keyed_scan(df, ["k"], ["ts", "s"], [
         Running("sum", "sum", v), Running("before", "sum", v, inclusive=False),
         Running("n", "count", F.lit(1)), Running("mx", "max", F.col("v")),
         Running("mn_before", "min", F.col("v"), inclusive=False)], time_chunk("ts", width),
-        fine_chunk=fine, hot_rows=hot, carry_factor=factor)
+        carry_factor=factor)
     got = {r["s"]: (r["sum"], r["before"], r["n"], r["mx"], r["mn_before"]) for r in out.collect()}
     want, state = {}, {}
     for k, t, s, val in _ordered(data):
