@@ -90,8 +90,10 @@ def text_sink_sharded(spark: SparkSession, tables_dir: str, shards: int = 2) ->
 
 
 def console_sink(spark: SparkSession, tables_dir: str, label: str = "orders") -> DataFrame:
-    """The lines the console sink prints for the order feed, with a label."""
-    return console.console_lines(read_table(spark, tables_dir, "order_events"), label)
+    """Print the order feed from its tasks, with a label, and return the printed lines."""
+    orders = read_table(spark, tables_dir, "order_events")
+    console.print_rows(orders, label)
+    return console.console_lines(orders, label)
 
 
 def kafka_publish_lines(spark: SparkSession, tables_dir: str, topic: str = "lines") -> DataFrame:

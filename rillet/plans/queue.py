@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.parse import fail_if, first_reason, is_integer, parse_integer
 from rillet.functions.text import split_fields
 from rillet.operators.routing import union_all
+from rillet.sinks.tables import write_quarantine
 from rillet.sources.tables import read_table
 
 # Disorder tolerated on the event time of the triples.
@@ -84,12 +85,19 @@ def pair_reason():
     return first_reason([("null", F.col("value").isNull()), ("fields", F.size("__f") < 2)])
 
 
-def triple_reason():
-    return first_reason([
+def triple_reason(unit: str | None = None):
+    """The first rule a triple breaks. With a ``unit`` ("ms" or "s"), its time must
+    also be one that a timestamp can hold."""
+    number = F.get("__f", F.lit(2))
+    checks = [
         ("null", F.col("value").isNull()),
         ("fields", F.size("__f") < 3),
-        ("number", ~is_integer(F.col("__f")[2], "bigint")),
-    ])
+        ("number", ~is_integer(number, "bigint")),
+    ]
+    if unit:
+        most = (2**63 - 1) // (1_000 if unit == "ms" else 1_000_000)
+        checks.append(("range", ~parse_integer(number, "bigint").between(-most, most)))
+    return first_reason(checks)
 
 
 def parse_pairs(recs: DataFrame, strict: bool = False) -> DataFrame:
@@ -103,17 +111,12 @@ def parse_pairs(recs: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_triples(recs: DataFrame, unit: str, strict: bool = False) -> DataFrame:
     """f0, f1 and ts of every valid triple; the third field is epoch time in
-    ``unit`` ("ms" or "s"). Times that a timestamp cannot hold are left out."""
-    df = with_fields(recs).withColumn("__r", triple_reason())
+    ``unit`` ("ms" or "s"). Invalid ones are left out (or fail)."""
+    df = with_fields(recs).withColumn("__r", triple_reason(unit))
     if strict:
         df = df.where(fail_if(F.col("__r"), F.col("value")))
-    n = parse_integer(F.col("__f")[2], "bigint")
-    most = (2**63 - 1) // (1_000 if unit == "ms" else 1_000_000)
-    n = F.when(n.between(-most, most), n)
+    n = F.when(F.col("__r").isNull(), parse_integer(F.get("__f", F.lit(2)), "bigint"))
     ts = F.timestamp_millis(n) if unit == "ms" else F.timestamp_seconds(n)
-    if strict:
-        df = df.where(fail_if(F.when(n.isNull(), "range"), F.col("value")))
-    df = df.where(F.col("__r").isNotNull() | n.isNotNull())
     return df.where(F.col("__r").isNull()).select(
         F.col("__f")[0].alias("f0"), F.col("__f")[1].alias("f1"), ts.alias("ts"))
 
@@ -127,8 +130,10 @@ def quarantine(recs: DataFrame, reason_fn) -> DataFrame:
 
 def parse_pairs_sql_view(spark: SparkSession, tables_dir: str,
                          view: str = "pairs") -> DataFrame:
-    """Valid pairs exposed as view ``view`` and selected through SQL."""
+    """Valid pairs exposed as view ``view`` and selected through SQL; the others go
+    to a quarantine table."""
     recs = records(spark, tables_dir).where(F.col("topic") == "pairs")
+    write_quarantine(quarantine(recs, pair_reason), "pairs")
     parse_pairs(recs).createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view}")
 
@@ -157,8 +162,10 @@ SELECT f[1] AS f0, f[2] AS f1 FROM v WHERE topic = 'pairs' AND reason IS NULL
 
 def triples_millis_retract(spark: SparkSession, tables_dir: str,
                            view: str = "triples_ms") -> DataFrame:
-    """Changelog (is_add, row) of the millisecond triples, projected by SQL."""
+    """Changelog (is_add, row) of the millisecond triples, projected by SQL; invalid
+    ones go to a quarantine table."""
     recs = records(spark, tables_dir).where(F.col("topic") == "triples_ms")
+    write_quarantine(quarantine(recs, lambda: triple_reason("ms")), "triples")
     parse_triples(recs, "ms").withWatermark("ts", TRIPLE_DELAY).createOrReplaceTempView(view)
     return spark.sql(f"SELECT true AS is_add, f0, f1, CAST(ts AS TIMESTAMP) AS ts FROM {view}")
 
@@ -172,8 +179,10 @@ FROM v WHERE topic = 'triples_ms' AND reason IS NULL
 
 def triples_seconds_retract(spark: SparkSession, tables_dir: str,
                             view: str = "triples_s") -> DataFrame:
-    """Changelog (is_add, row) of the second triples, projected by SQL."""
+    """Changelog (is_add, row) of the second triples, projected by SQL; invalid ones
+    go to a quarantine table."""
     recs = records(spark, tables_dir).where(F.col("topic") == "triples_s")
+    write_quarantine(quarantine(recs, lambda: triple_reason("s")), "triples")
     parse_triples(recs, "s").withWatermark("ts", TRIPLE_DELAY).createOrReplaceTempView(view)
     return spark.sql(f"SELECT true AS is_add, f0, f1, ts FROM {view}")
 
@@ -208,9 +217,9 @@ FROM t GROUP BY b
 
 
 def parse_triples_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bad triple records of both triple topics, with their reason."""
+    """The quarantine table of both triple topics: bad records with their reason."""
     recs = records(spark, tables_dir).where(F.col("topic").isin("triples_ms", "triples_s"))
-    return quarantine(recs, triple_reason)
+    return write_quarantine(quarantine(recs, triple_reason), "triples")
 
 
 TRIPLES_QUARANTINE_SQL = _FIELDS.format(n=3, number=_NUMBER) + """

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.session import job_folder
-from rillet.sinks.tables import declare_table, insert_select
+from rillet.sinks.console import print_rows
+from rillet.sinks.tables import declare_table, insert_select, write_quarantine
 from rillet.sources import csv_lines
 from rillet.sources.tables import read_table
 
@@ -23,8 +24,11 @@ def user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_partitioned_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid user rows with dt from the folder name (null for the default)."""
-    return csv_lines.users_from_lines(user_lines(spark, tables_dir))
+    """Valid user rows with dt from the folder name (null for the default);
+    malformed lines go to a quarantine table."""
+    lines = user_lines(spark, tables_dir)
+    write_quarantine(csv_lines.bad_lines(lines), "user_lines")
+    return csv_lines.users_from_lines(lines)
 
 
 _VALID = """
@@ -63,13 +67,16 @@ def users_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def users_per_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows, distinct ids and missing ages per dt partition."""
-    return csv_lines.partition_counts(read_partitioned_users(spark, tables_dir))
+    return csv_lines.partition_counts(csv_lines.users_from_lines(user_lines(spark, tables_dir)))
 
 
 def insert_users_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare a sink table and fill it with INSERT INTO ... SELECT * FROM users."""
+    """Declare a sink table, fill it with INSERT INTO ... SELECT * FROM users and
+    print its rows."""
     suffix = uuid.uuid4().hex[:12]
     source, sink = f"users_{suffix}", f"users_sink_{suffix}"
     read_partitioned_users(spark, tables_dir).createOrReplaceTempView(source)
     declare_table(spark, sink, csv_lines.USERS, job_folder(spark, "users_sink"))
-    return insert_select(spark, sink, f"SELECT * FROM {source}")
+    rows = insert_select(spark, sink, f"SELECT * FROM {source}")
+    print_rows(rows, "users")
+    return rows

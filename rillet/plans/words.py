@@ -17,6 +17,7 @@ from rillet.sinks.keyvalue import upsert_hash
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, session_window_agg,
     time_window_agg)
+from rillet.sinks.tables import write_quarantine
 from rillet.sources.tables import read_table
 
 # The token that marks a line as poison.
@@ -100,8 +101,8 @@ def fail_on_poison(lines_df: DataFrame, token: str = POISON_TOKEN) -> DataFrame:
 
 
 def quarantine_poison_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantined lines: those holding the poison token."""
-    return poison_lines(lines(spark, tables_dir))
+    """The quarantine table: the lines holding the poison token."""
+    return write_quarantine(poison_lines(lines(spark, tables_dir)), "poison_lines")
 
 
 POISON_LINES_SQL = """

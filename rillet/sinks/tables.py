@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rillet.session import job_folder
+
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                   fmt: str = "parquet") -> None:
@@ -19,6 +21,13 @@ def declare_table(spark: SparkSession, name: str, schema: T.StructType, location
     spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} LOCATION '{location}'")
 
 
+def write_quarantine(bad: DataFrame, name: str) -> DataFrame:
+    """Write bad rows to a new table under the checkpoint root and return that table."""
+    path = job_folder(bad.sparkSession, f"quarantine_{name}")
+    bad.write.parquet(path)
+    return bad.sparkSession.read.schema(bad.schema).parquet(path)
+
+
 def insert_select(spark: SparkSession, target: str, query: str) -> DataFrame:
     """Run ``INSERT INTO target <query>`` and return the target table."""
     spark.sql(f"INSERT INTO {target} {query}")

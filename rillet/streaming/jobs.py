@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +60,27 @@ def output_folder_name(start: float | None = None) -> str:
     return time.strftime("%Y-%m-%d_%H-%M-%S", time.gmtime(start or time.time()))
 
 
+def _first_folder(spark: SparkSession, out_root: str, checkpoint: str) -> str:
+    """The output folder of the job with this checkpoint: named at its first start
+    and kept beside the checkpoint, so a restart writes on into the same one."""
+    note = f"{checkpoint.rstrip('/')}.output"
+    try:
+        if found := spark.read.text(note).first():
+            return found.value
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    folder = f"{out_root.rstrip('/')}/{output_folder_name()}"
+    spark.range(1).select(F.lit(folder).alias("value")).write.mode("overwrite").text(note)
+    return folder
+
+
 def start_running_word_count(lines: DataFrame, out_root: str, checkpoint: str,
                              trigger: dict | None = None,
                              stop_word: str | None = None) -> tuple[StreamingQuery, str]:
     """Write the running word counts as JSON text lines into a folder named
-    by the job's start time under ``out_root``; returns (query, folder)."""
-    folder = f"{out_root.rstrip('/')}/{output_folder_name()}"
+    by the job's first start under ``out_root``; returns (query, folder)."""
+    folder = _first_folder(lines.sparkSession, out_root, checkpoint)
     counts = running_word_count_stream(lines, stop_word)
     text = counts.select(F.to_json(F.struct(*counts.columns)).alias("value"))
     q = _writer(text, checkpoint, trigger).format("text").option("path", folder).start()

@@ -7,9 +7,12 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from rillet.plans.queue import distinct_records
 from rillet.sinks.jdbc import append_jdbc
+from rillet.sinks.queue import publish
 from rillet.sinks.rows import DbApiRowSink, write_rows
-from rillet.sources.jdbc import read_jdbc, start_polling, stop_after
+from rillet.sources.jdbc import key_range, read_jdbc, start_polling, stop_after
+from rillet.sources.queue import read_topic_folder
 from rillet.sources.sqlite import SqliteTableSource
 from rillet.streaming.sinks import read_batches
 
@@ -32,6 +35,20 @@ def test_partitioned_read_keeps_rows_outside_bounds(spark):
         assert sorted(tuple(r) for r in df.collect()) == sorted(PEOPLE)
 
 
+def test_read_bounds_come_from_the_table(spark):
+    url = _derby(spark)
+    assert key_range(spark, url, "people", "person_id", DERBY) == (-5, 10_001)
+    df = read_jdbc(spark, url, "people", "person_id", properties=DERBY)
+    assert df.rdd.getNumPartitions() == 4 and sorted(tuple(r) for r in df.collect()) == sorted(PEOPLE)
+
+
+def test_second_publish_goes_on_with_offsets(spark, scratch):
+    for text in ("a", "b"):
+        publish(spark.createDataFrame([(text,), (text,)], "value string").coalesce(1), f"{scratch}/queue", "lines")
+    stored = read_topic_folder(spark, f"{scratch}/queue", ["lines"])
+    assert distinct_records(stored).count() == 4
+
+
 def test_append_adds_rows(spark):
     url = _derby(spark)
     rows = spark.createDataFrame([(1, "x"), (2, None)], "id long, name string")
