@@ -1,12 +1,12 @@
 """Bad records go to a table of their own; printing and restarts keep every row."""
 
 import glob
-import time
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from rillet.plans import queue
-from rillet.sinks.console import print_rows
 from rillet.sinks.tables import write_quarantine
 from rillet.streaming import jobs
 from rillet.streaming.recovery import run_to_end
@@ -40,10 +40,13 @@ def test_restarted_running_count_writes_on_into_its_folder(spark, scratch):
     assert sorted(r["count"] for r in rows) == [1, 2, 3, 4]
 
 
-def test_rows_are_printed_by_their_tasks(spark, capfd):
-    print_rows(spark.createDataFrame([(1, None), (2, "b")], "n int, s string").coalesce(1), "shown")
-    out, deadline = "", time.monotonic() + 10
-    while "(2,b)" not in out and time.monotonic() < deadline:  # Spark passes the tasks' output on a little later
-        time.sleep(0.1)
-        out += "".join(capfd.readouterr())
-    assert "shown:1> (1,null)" in out and "shown:1> (2,b)" in out
+def test_rows_are_printed_by_their_tasks():
+    job = """
+from rillet.session import build_session
+from rillet.sinks.console import print_rows
+spark = build_session("local[1]", 1)
+print_rows(spark.createDataFrame([(1, None), (2, "b")], "n int, s string").coalesce(1), "shown")
+spark.stop()
+"""
+    done = subprocess.run([sys.executable, "-c", job], capture_output=True, text=True, timeout=120, check=True)
+    assert "shown:1> (1,null)" in done.stdout + done.stderr and "shown:1> (2,b)" in done.stdout + done.stderr
