@@ -6,16 +6,18 @@ row of a key into one task: a key holding a third of the data would be
 sorted by a single task. ``keyed_scan`` computes the same result as a
 two-level parallel prefix scan:
 
-1. Rows are cut into *chunks*: the key plus a coarse, order-preserving bucket
-   (for example one second of arrival time). A window partitioned by
-   (key, chunk) gives each row its running value inside its chunk, so a hot
-   key is spread over as many tasks as it has chunks.
-2. Each chunk is pre-aggregated to one summary row (partial aggregation
-   happens before the shuffle), and a window over the small summary table
-   gives each chunk the fold of all earlier chunks of its key (the carry).
+1. The keys with most rows are cut into *chunks*: the key plus a coarse,
+   order-preserving bucket (for example one second of arrival time). A window
+   partitioned by (key, chunk) gives each row its running value inside its
+   chunk, so a hot key is spread over as many tasks as it has chunks. All
+   other keys are one chunk each, and their running value is final.
+2. Each chunk of a large key is pre-aggregated to one summary row (partial
+   aggregation happens before the shuffle), and a window over the small
+   summary table gives each chunk the fold of all earlier chunks of its key
+   (the carry).
 3. The carry is joined back on (key, chunk) and folded into the in-chunk
-   value. The summary table has at most one row per key and bucket, so its
-   size is bounded by the time span, not by the data volume; adaptive
+   value. The summary table has at most one row per large key and bucket, so
+   its size is bounded by the time span, not by the data volume; adaptive
    execution broadcasts it when it is measured small, and otherwise the join
    stays a shuffle join that does not move the large side again.
 
@@ -33,6 +35,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: No more keys than shuffle partitions can be larger than a mean partition, so no more
+#: are cut into chunks, and never more than this: any other key then has less than a
+#: thousandth of all rows.
+SPLIT_KEYS = 1000
+
 _KEY = "__scan_key"
 _CHUNK = "__scan_chunk"
 
@@ -63,6 +70,19 @@ def time_chunk(ts: Column | str, seconds: float = 1.0) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(int(seconds * 1_000_000)))
 
 
+def chunk_large_keys(df: DataFrame, key: str, chunk: Column, name: str) -> DataFrame:
+    """Add column ``name``: ``chunk`` for the keys with most rows (see SPLIT_KEYS), null for all others.
+
+    Equal counts are ordered by key, so every evaluation picks the same keys. The list
+    of large keys has at most SPLIT_KEYS rows and is broadcast.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).orderBy(F.desc("__rows"), key)
+             .limit(min(partitions, SPLIT_KEYS)).select(key, F.lit(True).alias("__large")))
+    return df.join(F.broadcast(large), on=key, how="left").withColumn(name, F.when(F.col("__large"), chunk)) \
+        .drop("__large")
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
@@ -77,7 +97,8 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-               measures: Sequence[Running], chunk: Column, carry_factor: int | None = None) -> DataFrame:
+               measures: Sequence[Running], chunk: Column, carry_factor: int | None = None,
+               large_only: bool = True) -> DataFrame:
     """Add one column per ``measures`` entry holding its running value.
 
     ``keys`` may be empty (one global order). Null keys form their own group.
@@ -86,6 +107,8 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ``carry_factor`` folds the chunk summaries with the same scan, grouping
     ``carry_factor`` consecutive chunks (for example 3600 one-second chunks
     per hour), so a key with very many chunks is not folded by one task.
+    ``large_only=False`` cuts every key into chunks, for chunks that
+    are large by themselves, such as the byte ranges of files.
     """
     for m in measures:
         if m.kind not in _AGG:
@@ -93,7 +116,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     vals = {m.name: f"__scan_v_{m.name}" for m in measures}
     key_col = [F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []
     key_names = [_KEY] if keys else []
-    tagged = df.select("*", *key_col, chunk.alias(_CHUNK))
+    if keys and large_only:
+        tagged = chunk_large_keys(df.select("*", *key_col), _KEY, chunk, _CHUNK)
+    else:
+        tagged = df.select("*", *key_col, chunk.alias(_CHUNK))
     base = tagged.select(*df.columns, *key_names, _CHUNK,
                          *[m.value.alias(vals[m.name]) for m in measures])
     group = [_KEY, _CHUNK] if keys else [_CHUNK]
@@ -104,7 +130,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
             ordered.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
         ).alias(f"__scan_l_{m.name}") for m in measures])
 
-    summary = base.groupBy(*group).agg(*[
+    summary = base.where(F.col(_CHUNK).isNotNull()).groupBy(*group).agg(*[
         _AGG[m.kind](vals[m.name]).alias(f"__scan_t_{m.name}") for m in measures])
     if carry_factor:
         # Fold the summaries with the same scan one level up; rename the
@@ -115,7 +141,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         folds = [Running(f"__up_c_{m.name}", _FOLD_KIND[m.kind], F.col(f"__scan_t_{m.name}"),
                          inclusive=False) for m in measures]
         folded = keyed_scan(outer, ["__up_key"] if keys else [], ["__up_chunk"], folds,
-                            F.floor(F.col("__up_chunk") / F.lit(carry_factor)))
+                            F.floor(F.col("__up_chunk") / F.lit(carry_factor)), large_only=False)
         carry = folded.select(*([F.col("__up_key").alias(_KEY)] if keys else []),
                               F.col("__up_chunk").alias(_CHUNK),
                               *[F.col(f"__up_c_{m.name}").alias(f"__scan_c_{m.name}")

@@ -53,7 +53,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
                     F.monotonically_increasing_id().alias("__pos"),
                     F.regexp_replace("value", "\r\\z", "").alias("line")))
     numbered = keyed_scan(text, ["path"], ["__split", "__pos"],
-                          [Running("line_no", "count", F.lit(1))], F.col("__split"))
+                          [Running("line_no", "count", F.lit(1))], F.col("__split"), large_only=False)
     return numbered.select("path", F.col("line_no").cast("int").alias("line_no"), "line")
 
 

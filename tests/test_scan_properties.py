@@ -5,10 +5,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Running, keyed_scan, time_chunk
-from rillet.operators.windows import count_window_sliding, count_window_tumbling, row_numbers
+from rillet.operators.scan import Running, chunk_large_keys, keyed_scan, time_chunk
+from rillet.operators.windows import count_window_sliding, count_window_tumbling, row_numbers, sessionize
 
-ROW = st.tuples(st.sampled_from([0, 1, 2, None]), st.integers(0, 12),
+ROW = st.tuples(st.sampled_from([0, 1, 2, 3, 4, 5, None]), st.integers(0, 12),
                 st.one_of(st.none(), st.integers(-5, 50)))
 SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -71,3 +71,31 @@ def test_count_windows_equal_brute_force(spark, rows, size, slide):
             want_tumb[(k, w + 1)] = sum(part) if part else None
     assert got_slid == want_slid
     assert got_tumb == want_tumb
+
+
+def test_only_the_largest_keys_are_cut_into_chunks(spark):
+    # 500 keys of equal size and one that holds half of all rows.
+    df = spark.range(4000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000).alias("k"),
+                                  F.timestamp_seconds("id").alias("ts"))
+    cut = chunk_large_keys(df, "k", time_chunk("ts", 100), "chunk")
+    keys = {r.k for r in cut.where("chunk is not null").select("k").distinct().collect()}
+    assert keys == {-1, 1, 3, 5}  # as many as there are shuffle partitions, equal ones by key
+    assert cut.count() == 4000
+    assert cut.where("k = -1").select("chunk").distinct().count() == 40
+    assert cut.where("k > 5 and chunk is not null").count() == 0
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 7), st.integers(0, 60)), min_size=1, max_size=50),
+       gap=st.integers(1, 8), width=st.sampled_from([1, 5, 100]))
+def test_sessions_of_large_and_small_keys_equal_brute_force(spark, rows, gap, width):
+    # More keys than shuffle partitions, so that some are cut into chunks and some are not.
+    df = spark.createDataFrame(rows, "k int, t long").withColumn("ts", F.timestamp_seconds("t"))
+    got = sorted((r.k, r.t, r.s) for r in sessionize(df, ["k"], "ts", gap, width, "start")
+                 .select("k", "t", F.unix_seconds("start").alias("s")).collect())
+    want, last = [], {}
+    for k, t in sorted(rows):
+        start, before = last.get(k, (t, t))
+        last[k] = (t if t - before > gap else start, t)
+        want.append((k, t, last[k][0]))
+    assert got == want
