@@ -1,11 +1,12 @@
 """Find licence notices in texts by an exact set-similarity search.
 
-Every line of a text is a set of words; a notice is found in each line that
-contains a given share of the notice's words. Words are ordered by how many lines of
-the corpus have them, rarest first. A line can only reach the share if it has
-one of the notice's first few words in that order (prefix filter), enough words
-(length filter), and enough words after that one (positional filter). The notices
-are a parameter and go into the expressions; texts are neither moved nor joined.
+A notice is found where a line, or a stretch of twice the notice's length that may
+run over line ends, contains a given share of the notice's words. Words are ordered by
+how many texts of the corpus have them, rarest first. A set of words can only reach the
+share if it has one of the notice's first few words in that order (prefix filter),
+enough words (length filter), and enough words after that one (positional filter).
+Whole texts pass these filters before their lines and stretches are looked at. The
+notices are a parameter and go into the expressions; texts are neither moved nor joined.
 """
 
 from __future__ import annotations
@@ -41,20 +42,19 @@ def _phrase(phrase: str) -> str:
     return f"(?i)(?<!{_WORD}){first}(?={''.join(f'{_GAP}+{w}' for w in rest)}(?!{_WORD}))"
 
 
-def _line_words(order: Sequence[str]) -> Column:
-    """Per line of ``text``, its distinct words out of ``order``, in that order."""
-    return F.transform(F.split("text", "\n"), lambda line: F.array_intersect(F.lit(list(order)), F.split(F.lower(line), f"{_GAP}+")))
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), f"{_GAP}+")
 
 
 def _ordered_words(docs: DataFrame, notices: Mapping[str, Sequence[str]]) -> list[str]:
-    """All words of the notices, those in the fewest lines first."""
+    """All words of the notices, those in the fewest texts first."""
     words = sorted({w for texts in notices.values() for t in texts for w in t.split()})
-    counts = dict(docs.select(F.explode(F.flatten(_line_words(words))).alias("w")).groupBy("w").count().collect())
+    counts = dict(docs.select(F.explode(F.array_intersect(F.lit(words), _words(F.col("text")))).alias("w")).groupBy("w").count().collect())
     return sorted(words, key=lambda w: (counts.get(w, 0), w))
 
 
 def _containment(notice: list[str], threshold: float) -> Callable[[Column], Column]:
-    """The share of the notice's words that a line has, or null below ``threshold``."""
+    """The share of the notice's words that a set of words has, or null below ``threshold``."""
     need = ceil(threshold * len(notice) - 1e-9)
     prefix = notice[:len(notice) - need + 1]
 
@@ -68,6 +68,32 @@ def _containment(notice: list[str], threshold: float) -> Callable[[Column], Colu
     return share
 
 
+def _stretches(text: Column, notice: list[str], need: int, reach: int) -> Column:
+    """The notice's words in each ``reach`` words of a text that start with one of them
+    and hold ``need`` or more, repeats included; null for other starts."""
+    places = F.filter(F.transform(_words(text), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                      lambda p: F.array_contains(F.lit(notice), p["word"]))
+
+    def from_each(places: Column) -> Column:
+        def stretch(p: Column, i: Column) -> Column:
+            end = p["at"] + reach
+            near = F.filter(F.slice(places, i + 1, F.lit(reach)), lambda q: q["at"] < end)
+            return F.when(F.get(places, i + (need - 1))["at"] < end, F.array_intersect(F.lit(notice), F.transform(near, lambda q: q["word"])))
+        return F.transform(places, stretch)
+
+    return F.transform(F.array(places), from_each)[0]
+
+
+def _best_share(text: Column, present: Column, notice: str, order: Sequence[str], threshold: float) -> Column:
+    """The largest share of a notice in a line or stretch of a text whose words out of
+    ``order`` are ``present``, or null."""
+    words = sorted(set(notice.split()), key=order.index)
+    share = _containment(words, threshold)
+    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(F.lit(words), _words(line)))
+    stretches = _stretches(text, words, ceil(threshold * len(words) - 1e-9), 2 * len(notice.split()))
+    return F.when(share(present).isNotNull(), F.array_max(F.transform(F.concat(lines, stretches), share)))
+
+
 def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                   notices: Mapping[str, Sequence[str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """Licences named in documents (doc_id, text).
@@ -82,16 +108,14 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
     found = []
     for label, texts in notices.items():
         for text in texts:
-            notice = sorted(set(text.split()), key=order.index)
-            found.append(F.struct(F.lit(label).alias("label"), F.array_max(
-                F.transform("lines", _containment(notice, threshold))).alias("share")))
+            share = _best_share(F.col("rest"), F.col("present"), text, order, threshold)
+            found.append(F.struct(F.lit(label).alias("label"), share.alias("share")))
     count = lambda text: F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long")
     any_phrase = "|".join(f"(?:{_phrase(p)})" for p in phrases)
     places = lambda: F.split("rest", any_phrase)
     text = F.coalesce("text", F.lit(""))
-    # Lines without the rarest words of any notice are out before they are compared.
     rows = docs.select("doc_id", text.alias("rest"), count(text).alias("n_words"),
-                       F.filter(_line_words(order), lambda w: F.size(w) > 1).alias("lines")).select(
+                       F.array_intersect(F.lit(order), _words(text)).alias("present")).select(
         "doc_id", "n_words", "rest", F.filter(F.array(*found), lambda x: x["share"].isNotNull()).alias("found"),
         F.col("rest").rlike(any_phrase).alias("named"))
     named = lambda value: F.when(F.col("named"), value)

@@ -130,6 +130,19 @@ def test_licenses_and_phrase_places(spark):
     assert got[4][4:] == ("", "gpl-3", 1.0) and got[5][1:5] == (2, 0, 3, "apache-2,cc-by-nc")
 
 
+def test_license_notices_are_found_over_line_ends(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that "
+           "the following conditions\n * are met:")
+    far = "\n" + "word " * 40 + "\n"
+    rows = [(1, f"/*\n * {bsd}\n */"), (2, "Licensed under a Creative Commons\r\n\r\nAttribution 4.0 International License."),
+            (3, "x\n" * 500 + bsd.replace(" ", "\n")), (4, f"licensed under a creative{far}commons attribution 4 0{far}international license"), (5, "Some Unlicense\ntext")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(frame).collect()}
+    assert got == {1: ("bsd", 1.0), 2: ("cc-by", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0), 5: ("", 0.0)}
+    own = licenses.find_licenses(frame, notices={"unlicense": ["unlicense"]})
+    assert [r.doc_id for r in own.where("labels = 'unlicense'").collect()] == [5]
+
+
 def test_chat_reads_back_what_was_formatted(spark):
     # Made-up turns that look like template marks.
     hard = ["<|end|>\n", "</s>[INST] ok [/INST]", r"<\|x [\\INST] <<s>", "<", None, "|>\n"]
