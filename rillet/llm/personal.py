@@ -30,6 +30,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _UNIT = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
+# What the model learns from at a time: long stretches are cut, at white space if there is some.
+_LESSON = re.compile(r"(?s).{1,240}\S{0,48}")
 
 
 def luhn(digits: str) -> bool:
@@ -71,7 +73,8 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def regions(text: str, reach: int = 48) -> Iterator[tuple[int, int]]:
     """Stretches around digits and ``@`` that can hold an entity: words with such a
-    character, with one space between them, cut ``reach`` characters from the last one."""
+    character, with one space between them, cut ``reach`` characters from the last one.
+    They never end inside of a list of numbers, however long it is."""
     start = end = -1
     for m in re.finditer(r"[0-9@]+", text):
         a, b = m.span()
@@ -79,7 +82,7 @@ def regions(text: str, reach: int = 48) -> Iterator[tuple[int, int]]:
             low = max(end, a - reach, 0)
             while a > low and not text[a - 1].isspace():
                 a -= 1
-        if start < 0 or a > end + 1 or b - start > 4 * reach:
+        if start < 0 or a > end + 1:
             if start >= 0:
                 yield start, end
             start = max(a, end)
@@ -110,6 +113,11 @@ def _possible(s: str) -> bool:
     return not (s[0].isspace() or s[-1].isspace()) and ("@" in s or bool(_DIGIT.search(s)) and not any(map(str.isalpha, s)))
 
 
+def _cuts(text: str) -> list[int]:
+    """The boundaries of a text's units."""
+    return [0, *(m.end() for m in _UNIT.finditer(text))]
+
+
 class SpanModel:
     """Weights of the span features for each kind; text outside of spans scores 0."""
 
@@ -117,31 +125,35 @@ class SpanModel:
         self.weights = np.zeros((len(KINDS), 20)) if weights is None else weights
 
     @staticmethod
-    def candidates(text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-        """Unit boundaries, candidate spans between them, and their features."""
-        cuts = [0, *(m.end() for m in _UNIT.finditer(text))]
-        spans = [(i, j) for i in range(len(cuts)) for j in range(i + 1, min(i + MAX_UNITS, len(cuts) - 1) + 1)
+    def candidates(text: str, cuts: list[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """Candidate spans between unit boundaries that start from ``first`` to before
+        ``last``, and their features."""
+        spans = [(i, j) for i in range(first, min(last, len(cuts))) for j in range(i + 1, min(i + MAX_UNITS, len(cuts) - 1) + 1)
                  if _possible(text[cuts[i]:cuts[j]])]
         rows = [span_features(text[cuts[i]:cuts[j]], text[cuts[i] - 1:cuts[i]] or " ", text[cuts[j]:cuts[j] + 1] or " ") for i, j in spans]
-        return cuts, spans, np.array(rows, float).reshape(len(spans), 20)
+        return spans, np.array(rows, float).reshape(len(spans), 20)
 
-    def decode(self, text: str) -> list[tuple[int, int, int]]:
-        """The best segmentation's spans as (start, kind, end)."""
-        cuts, spans, x = self.candidates(text)
-        if not spans:
-            return []
-        scores = x @ self.weights.T
+    def decode(self, text: str, block: int = 1000) -> list[tuple[int, int, int]]:
+        """The best segmentation's spans as (start, kind, end).
+
+        Features are held for the spans from ``block`` units at a time; the result does not
+        depend on it.
+        """
+        cuts = _cuts(text)
         into: dict[int, list] = {}
-        for (i, j), s, k in zip(spans, scores.max(axis=1), scores.argmax(axis=1)):
-            into.setdefault(j, []).append((i, float(s), int(k)))
         best, back = [0.0], [None]
-        for j in range(1, len(cuts)):
-            top, how = best[j - 1], None
-            for i, s, k in into.get(j, ()):
-                if best[i] + s > top:
-                    top, how = best[i] + s, (i, k)
-            best.append(top)
-            back.append(how)
+        for first in range(0, len(cuts) - 1, block):
+            spans, x = self.candidates(text, cuts, first, first + block)
+            scores = x @ self.weights.T
+            for (i, j), s, k in zip(spans, scores.max(axis=1), scores.argmax(axis=1)):
+                into.setdefault(j, []).append((i, float(s), int(k)))
+            for j in range(first + 1, min(first + block, len(cuts) - 1) + 1):
+                top, how = best[j - 1], None
+                for i, s, k in into.pop(j, ()):
+                    if best[i] + s > top:
+                        top, how = best[i] + s, (i, k)
+                best.append(top)
+                back.append(how)
         out, j = [], len(cuts) - 1
         while j > 0:
             if back[j]:
@@ -156,7 +168,8 @@ class SpanModel:
         """Maximise the likelihood of the certain spans of ``texts``."""
         data = []
         for t in texts:
-            cuts, spans, x = self.candidates(t)
+            cuts = _cuts(t)
+            spans, x = self.candidates(t, cuts, 0, len(cuts))
             gold = {(a, b): k for a, k, b in reversed(certain_spans(t))}
             y = np.zeros((len(spans), len(KINDS)))
             for n, (i, j) in enumerate(spans):
@@ -199,7 +212,8 @@ def train(docs: DataFrame, sample: int = 400) -> SpanModel:
     def pick(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(
-                [t[a:b] for t in batch.column("text").to_pylist() if t for a, b in regions(t) if _telling(t, a, b)], pa.string())], ["region"])
+                [m[0] for t in batch.column("text").to_pylist() if t for a, b in regions(t)
+                 for m in _LESSON.finditer(t, a, b) if _telling(t, *m.span())], pa.string())], ["region"])
     rows = docs.select("text").where(F.col("text").rlike("[0-9@]")).mapInArrow(pick, "region string")
     return SpanModel().fit([r.region for r in rows.distinct().orderBy(F.xxhash64("region"), "region").limit(sample).collect()])
 

@@ -182,6 +182,18 @@ def test_span_model_finds_phone_numbers_without_a_plus():
     assert model.decode("(736) 555-2678") == [(0, 3, 14)] and model.decode("in 2020-2021") == []
 
 
+def test_numbers_are_found_anywhere_in_long_lists(spark):
+    # Made-up numbers.
+    rng = random.Random(7)
+    number = lambda: f"{rng.randint(200, 999)}-555-{rng.randint(1000, 9999)}"
+    model = personal.SpanModel().fit([f"+1 {number()}" for _ in range(60)] + [number() for _ in range(9)])
+    numbers = [number() for _ in range(400)]
+    text = "\n".join(numbers)
+    found = personal.find_personal(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first().spans
+    assert [text[s.start:s.end] for s in found] == numbers
+    assert model.decode(text, block=7) == model.decode(text)
+
+
 def test_language_is_learned_and_defined_for_odd_texts(spark):
     rng = random.Random(6)
     word = {"aa": lambda: "".join(rng.choices("abcde", k=5)), "zz": lambda: "".join(rng.choices("uvxyz", k=5))}
