@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import decontaminate, duplicates, language, lines, mixing
-from rillet.llm.graph import stored, without_ids
+from rillet.llm.graph import stored, without_texts
 
 #: Below this mean probability no language fits a text; it is noise or a mixture.
 LEAST_SCORE = 0.3
@@ -20,8 +20,9 @@ LEAST_SCORE = 0.3
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the corpus is labelled with."""
     model = language.train(docs.where(~language.held_out()))
-    rejected = language.predict(docs, model).where(F.col("score") < LEAST_SCORE).select("doc_id").distinct()
-    return without_ids(docs, stored(rejected, "rejected"))
+    found = language.predict(docs, model, {"__text": F.xxhash64("text")})
+    rejected = found.where(F.col("score") < LEAST_SCORE).select("doc_id", "__text").distinct()
+    return without_texts(docs, stored(rejected, "rejected"))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.graph import stored, without_ids
+from rillet.llm.graph import stored, without_texts
 from rillet.llm.words import ALPHANUMERIC, WordHasher, text_slices
 
 _SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -245,9 +245,9 @@ def _without(text: str, spans: list) -> str:
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, max_share: float = 0.05) -> DataFrame:
     """Documents without those that consist of test items to ``max_share`` or more.
 
-    All columns and all other rows stay as they are. A row counts by its id:
-    where rows with different texts share an id, one contaminated text removes
-    them all.
+    All columns and all other rows stay as they are, also those that share their id, or
+    its absence, with a contaminated text.
     """
-    bad = find_overlaps(docs, items, window).where(contaminated(max_share)).select("doc_id").distinct()
-    return without_ids(docs, stored(bad, "contaminated"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("__text")).alias("doc_id"), "text")
+    bad = find_overlaps(rows, items, window).where(contaminated(max_share)).select("doc_id.*").distinct()
+    return without_texts(docs, stored(bad, "contaminated"))

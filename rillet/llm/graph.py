@@ -38,11 +38,13 @@ def likely_in(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
     return flagged(df, keys, wanted).where("__likely").drop("__likely")
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in ``unwanted`` (doc_id), null included."""
-    rows = flagged(docs, ["doc_id"], unwanted)
-    gone = unwanted.select(F.col("doc_id").alias("__id"))
-    checked = rows.where("__likely").join(gone, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, ...) without the rows whose doc_id, null included, and
+    text are in ``unwanted`` (doc_id, __text: the text's hash)."""
+    rows = flagged(docs.withColumn("__text", F.xxhash64("text")), ["doc_id", "__text"], unwanted)
+    gone = unwanted.select(F.col("doc_id").alias("__id"), F.col("__text").alias("__hash"))
+    checked = rows.where("__likely").join(
+        gone, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash")), "left_anti")
     return rows.where("not __likely").union(checked).select(docs.columns)
 
 

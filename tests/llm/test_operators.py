@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rillet.llm import chat, decontaminate, duplicates, language, licenses, lines, mixing, personal, vectors
 
 WORDS = "sun moon tree river stone cloud bird fish wind rain snow leaf root hill road lamp door glass paper ink".split()
@@ -59,6 +60,19 @@ def test_overlaps_are_those_of_all_windows(spark, docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12, 13, 14}
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    rng = random.Random(8)
+    item, clean = sentence(rng, 20), [sentence(rng, 40) for _ in range(3)]
+    rows = [(None, item), (None, clean[0]), (7, item), (7, clean[1]), (8, clean[2]), (None, "12 !"), (8, "34 ?"), (None, None)]
+    frame = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    kept = decontaminate.remove_contaminated(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == frame.columns
+    assert sorted((r.doc_id, r.text) for r in kept.where("text is not null").collect() if r.doc_id) == [(7, clean[1]), (8, "34 ?"), (8, clean[2])]
+    assert {r.text for r in kept.where("doc_id is null").collect()} == {clean[0], "12 !", None}
+    known = corpus_pipeline.known_language(spark, frame, "")
+    assert sorted((str(r.doc_id), r.text) for r in known.collect()) == sorted((str(i), t) for i, t in rows if t in (item, *clean))
+
+
 def test_passages_are_cut_and_the_rest_stays(spark):
     text = "Before, " + " ".join(f"w{i}" for i in range(20)) + " after."
     out = decontaminate.cut_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame(
