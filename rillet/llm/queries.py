@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, decontaminate, duplicates, language, licenses, lines, mixing, personal, tokens, vectors
+from rillet.llm import (
+    alignment, archive, chat, decontaminate, duplicates, language, licenses, lines, manifest, mixing, personal, tokens, vectors)
+from rillet.llm.graph import stored
+from rillet.session import job_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,35 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of conversations (conv_id, turn, role, text) after formatting."""
     parts = turns.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts"))
     return chat.digests(chat.format_conversations(parts))
+
+
+def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from an archive.
+
+    Uses the tokenizer ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; id 2 ends
+    each document.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        model = f.read()
+    folder = job_folder(spark, "token_archive")
+    archive.write_archive(_table(spark, tables_dir, "documents"), folder, model, end=2)
+    found = archive.read_archive(archive.read_index(spark, folder), folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers in the folder that TOKENIZER_DIR names overlap in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = alignment.Pair.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.weigh(stored(alignment.align(_table(spark, tables_dir, "documents"), pair), "aligned"), pair)
+
+
+def document_proofs(docs: DataFrame, delivered: Column) -> DataFrame:
+    """Check a delivered copy of the documents (doc_id, source, lang, n_chars, text) against
+    the tree of the originals; ``delivered`` is the text in the copy."""
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = manifest.dataset_proofs(docs, manifest.leaf(*others, F.col("text")), {"copy": manifest.leaf(*others, delivered)})
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        manifest.fold(F.col("copy"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
