@@ -17,13 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from rillet.llm.encoders import byte_encoder, byte_spelling, piece_encoder, piece_spelling
+from rillet.llm.encoders import ByteEncoder, piece_encoder
 from rillet.llm.graph import stored
 from rillet.llm.words import text_slices
 
@@ -35,7 +33,7 @@ _WORD = 1000
 FAN_IN = 16
 #: Pairs whose counts are sent to all tasks; the others are joined.
 FREQUENT_PAIRS = 1 << 20
-_GROUPS = "a array<int>, b array<int>, a_size array<int>, b_size array<int>"
+_ARRAYS = ("a", "b", "a_size", "b_size")
 
 
 @dataclass(frozen=True)
@@ -52,8 +50,7 @@ class Pair:
 
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         """How many bytes each id of A and of B stands for."""
-        spelled = (byte_spelling(Tokenizer.from_str(self.a)), piece_spelling(sentencepiece.SentencePieceProcessor(model_proto=self.b)))
-        return tuple(np.fromiter(map(len, s), np.int64, len(s)) for s in spelled)
+        return tuple(np.fromiter(map(len, e.spelled), np.int64) for e in (ByteEncoder(self.a), piece_encoder(self.b)))
 
 
 @dataclass(frozen=True)
@@ -105,13 +102,29 @@ def ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         start, begin = end, word
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers in two or four bytes each, after a byte that says which. Spark handles that far
+    faster than an array column."""
+    width = 2 if numbers.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
 def _columns(found: list[Fragment]) -> list[pa.Array]:
-    return [pa.array([getattr(f, c).astype(np.int32) for f in found], pa.list_(pa.int32())) for c in ("a", "b", "a_size", "b_size")]
+    return [pa.array([_pack(getattr(f, c)) for f in found], pa.binary()) for c in _ARRAYS]
+
+
+def _arrays(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The ids and group sizes of each row."""
+    return (list(map(_unpack, row)) for row in zip(*(batch.column(c).to_pylist() for c in _ARRAYS)))
 
 
 class _Aligner:
     def __init__(self, pair: Pair):
-        self.a, self.b = byte_encoder(pair.a), piece_encoder(pair.b)
+        self.a, self.b = ByteEncoder(pair.a), piece_encoder(pair.b)
         self.a_length, self.b_length = (np.fromiter(map(len, e.spelled), np.int64) for e in (self.a, self.b))
 
     def fragments(self, texts: list[str], bounds: list[tuple[int, int]] | None = None) -> Iterator[Fragment]:
@@ -134,9 +147,20 @@ def align(docs: DataFrame, pair: Pair, size: int = 1 << 16) -> DataFrame:
     texts, and texts that the tokens of A or B don't spell byte by byte, have none. Texts of
     more than ``size`` characters are cut into ranges for several tasks.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            columns = list(zip(*_arrays(batch)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["doc_id", *_ARRAYS])
+
+    packed = _packed(docs, pair, size)
+    return packed.mapInArrow(run, T.StructType([packed.schema["doc_id"], *(T.StructField(c, T.ArrayType(T.IntegerType())) for c in _ARRAYS)]))
+
+
+def _packed(docs: DataFrame, pair: Pair, size: int) -> DataFrame:
+    """The result of :func:`align` with packed numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(pair)
     key = docs.schema["doc_id"].dataType
-    fields = T.StructType.fromDDL(_GROUPS).fields
+    fields = [T.StructField(c, T.BinaryType()) for c in _ARRAYS]
     docs = docs.select("doc_id", "text")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +169,7 @@ def align(docs: DataFrame, pair: Pair, size: int = 1 << 16) -> DataFrame:
             texts = batch.column("text").to_pylist()
             found = [f.closed() if t else Fragment(False, *[np.zeros(0, np.int64)] * 4)
                      for t, f in zip(texts, aligner.fragments([f" {t or ''}" for t in texts]))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_columns(found)], ["doc_id", "a", "b", "a_size", "b_size"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_columns(found)], ["doc_id", *_ARRAYS])
 
     result = T.StructType([T.StructField("doc_id", key), *fields])
     short = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= size).mapInArrow(whole, result)
@@ -170,23 +194,26 @@ def align(docs: DataFrame, pair: Pair, size: int = 1 << 16) -> DataFrame:
             found = list(aligner.fragments(batch.column("text").to_pylist(), bounds))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "part")), pa.array([f.exact for f in found], pa.bool_()), *_columns(found)],
-                ["row", "doc_id", "part", "exact", "a", "b", "a_size", "b_size"])
+                ["row", "doc_id", "part", "exact", *_ARRAYS])
 
     def compose(table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        columns = [table.column(c).combine_chunks() for c in ("a", "b", "a_size", "b_size")]
-        found = reduce(Fragment.__add__, (Fragment(e.as_py(), *(c[i].values.to_numpy() for c in columns)) for i, e in enumerate(table.column("exact"))))
-        return pa.table([table.column("row").slice(0, 1), table.column("doc_id").slice(0, 1), pa.array([table.column("part")[0].as_py() // FAN_IN]),
+        batch = table.sort_by("part").combine_chunks().to_batches()[0]
+        found = reduce(Fragment.__add__, (Fragment(e, *x) for e, x in zip(batch.column("exact").to_pylist(), _arrays(batch))))
+        return pa.table([*(batch.column(c).slice(0, 1) for c in ("row", "doc_id")), pa.array([batch.column("part")[0].as_py() // FAN_IN]),
                          pa.array([found.exact]), *_columns([found])], names=table.column_names)
 
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, 1):
+            found = Fragment(batch.column("exact")[0].as_py(), *next(_arrays(batch))).closed()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_columns([found])], ["doc_id", *_ARRAYS])
+
     schema = T.StructType([*row, T.StructField("exact", T.BooleanType()), *fields])
     fragments = cut.repartition("row", "part").mapInArrow(partial, schema)
     parts = (cut.agg(F.max("part")).first()[0] or 0) + 1
     while parts > 1:
         fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(compose, schema)
         parts = -(-parts // FAN_IN)
-    body = lambda c: F.when(F.col("exact"), F.slice(c, F.lit(1), F.size(c) - (1 if c.endswith("size") else 0))).otherwise(F.array().cast("array<int>")).alias(c)
-    return short.union(fragments.select("doc_id", *[body(f.name) for f in fields]))
+    return short.union(fragments.mapInArrow(close, result))
 
 
 def _links(a: np.ndarray, b: np.ndarray, lengths: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -195,26 +222,21 @@ def _links(a: np.ndarray, b: np.ndarray, lengths: tuple[np.ndarray, np.ndarray])
     a_end, b_end = np.cumsum(lengths[0][a]), np.cumsum(lengths[1][b])
     ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
     ends = ends[np.append(ends[1:] != ends[:-1], True)] if len(ends) else ends
-    return (a[np.searchsorted(a_end, ends)].astype(np.int64) << 32) + b[np.searchsorted(b_end, ends)]
-
-
-def _texts_links(batch: pa.RecordBatch, lengths) -> list[np.ndarray]:
-    a, b = batch.column("a"), batch.column("b")
-    return [_links(x.values.to_numpy(), y.values.to_numpy(), lengths) for x, y in zip(a, b)]
+    return (a[np.searchsorted(a_end, ends)] << 32) + b[np.searchsorted(b_end, ends)]
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     return (b.slice(i, rows) for b in batches for i in range(0, len(b), rows))
 
 
-def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray], held: int = 1 << 20) -> DataFrame:
-    """link (``a id * 2**32 + b id``) and n, how often tokens with these ids overlap in all of
-    ``aligned``. A task adds up to ``held`` different links before it hands them on."""
+def _count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray], held: int = 1 << 20) -> DataFrame:
+    """link (``a id * 2**32 + b id``) and n, how often tokens with these ids overlap in all texts.
+    A task adds up to ``held`` different links before it hands them on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         out = lambda: pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
         for batch in _slices(batches):
-            new, n = np.unique(np.concatenate(_texts_links(batch, lengths)), return_counts=True)
+            new, n = np.unique(np.concatenate([_links(a, b, lengths) for a, b, *_ in _arrays(batch)]), return_counts=True)
             links, at = np.unique(np.concatenate([links, new]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n]), len(links)).astype(np.int64)
             if len(links) > held:
@@ -222,7 +244,7 @@ def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray], held
                 links, counts = links[:0], counts[:0]
         yield out()
 
-    return aligned.select("a", "b").mapInArrow(run, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
+    return aligned.mapInArrow(run, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def _frequent(totals: DataFrame, most: int) -> DataFrame:
@@ -237,33 +259,36 @@ def _frequent(totals: DataFrame, most: int) -> DataFrame:
     return totals.withColumn("frequent", F.floor(F.log2("n")) >= least)
 
 
-def group_text(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray) -> str:
-    """Groups as text: ids joined by commas, A's before B's with ``|`` between, groups by ``;``."""
-    a_last, b_last = np.cumsum(a_size), np.cumsum(b_size)
-    out = np.empty(2 * (len(a) + len(b)), object)
+class GroupTexts:
+    """Writes groups as text: ids joined by commas, A's before B's with ``|`` between, groups by ``;``."""
 
-    def marks(last: np.ndarray, n: int, mark: str) -> np.ndarray:
-        found = np.full(n, ",", object)
-        found[last - 1] = mark
-        return found
+    def __init__(self, a_ids: int, b_ids: int):
+        self.a_ids = a_ids
+        marked = lambda n, last: [f"{i}{mark}" for i in range(n) for mark in (",", last)]
+        self.text = np.array([*marked(a_ids, "|"), *marked(b_ids, ";")], object)
 
-    for ids, at, mark in ((a, np.arange(len(a)) + np.repeat(b_last - b_size, a_size), marks(a_last, len(a), "|")),
-                          (b, np.arange(len(b)) + np.repeat(a_last, b_size), marks(b_last, len(b), ";"))):
-        out[2 * at], out[2 * at + 1] = list(map(str, ids.tolist())), mark
-    return "".join(out[:-1])
+    def __call__(self, a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray) -> str:
+        a_last, b_last = np.cumsum(a_size), np.cumsum(b_size)
+        a_text, b_text = 2 * a, 2 * (b + self.a_ids)
+        a_text[a_last - 1] += 1
+        b_text[b_last - 1] += 1
+        row = np.empty(len(a) + len(b), np.int64)
+        row[np.arange(len(a)) + np.repeat(b_last - b_size, a_size)] = a_text
+        row[np.arange(len(b)) + np.repeat(a_last, b_size)] = b_text
+        return "".join(self.text[row].tolist())[:-1]
 
 
-def weigh(aligned: DataFrame, pair: Pair, frequent: int = FREQUENT_PAIRS) -> DataFrame:
-    """How usual each document's links are in all of ``aligned``, a stored result of :func:`align`.
+def weigh(docs: DataFrame, pair: Pair, size: int = 1 << 16, frequent: int = FREQUENT_PAIRS) -> DataFrame:
+    """How usual the links between tokens of each document (doc_id, text) are among all documents.
 
-    Returns doc_id, n_a, n_b, n_groups, n_links, n_best (links whose ids overlap more often than
+    Groups are those of :func:`align`. Returns one row per document row: doc_id, n_a, n_b, n_groups, n_links, n_best (links whose ids overlap more often than
     any other A id does with their B id, or as often), count_sum (of the counts of all links)
-    and groups_sha256 (of :func:`group_text`; empty without tokens). Counts of up to ``frequent``
+    and groups_sha256 (of :class:`GroupTexts`; empty without tokens). Counts of up to ``frequent``
     links are sent to all tasks; the rare others are joined by link.
     """
-    spark = aligned.sparkSession
-    lengths = pair.lengths()
-    counts = stored(count_links(aligned, lengths), "links")
+    spark, lengths = docs.sparkSession, pair.lengths()
+    aligned = stored(_packed(docs, pair, size), "aligned")
+    counts = stored(_count_links(aligned, lengths), "links")
     b_id = F.col("link").bitwiseAND(0xFFFFFFFF)
     highest = counts.groupBy(b_id.alias("b_id")).agg(F.max("n").alias("most"))  # no longer than B's vocabulary
     totals = stored(_frequent(counts, frequent).join(F.broadcast(highest), b_id == F.col("b_id")).select(
@@ -274,14 +299,14 @@ def weigh(aligned: DataFrame, pair: Pair, frequent: int = FREQUENT_PAIRS) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, n, best = known.value
         links, n, best = np.append(links, -1), np.append(n, 0), np.append(best, False)
+        write = GroupTexts(*map(len, lengths))
         for batch in _slices(batches):
             rows = []
-            groups = zip(*(batch.column(c) for c in ("a", "b", "a_size", "b_size")))
-            for found, group in zip(_texts_links(batch, lengths), groups):
+            for a, b, *sizes in _arrays(batch):
+                found = _links(a, b, lengths)
                 at = np.searchsorted(links[:-1], found)
                 hit = links[at] == found
-                a, b, *sizes = (g.values.to_numpy() for g in group)
-                text = hashlib.sha256(group_text(a, b, *sizes).encode()).hexdigest() if len(a) else ""
+                text = hashlib.sha256(write(a, b, *sizes).encode()).hexdigest() if len(a) else ""
                 rows.append((len(a), len(b), len(sizes[0]), len(found), int(best[at[hit]].sum()), int(n[at[hit]].sum()), text, found[~hit]))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from rillet.llm.encoders import spaceless_encoder
+from rillet.llm.encoders import uncased_encoder
 from rillet.llm.words import text_slices
 
 #: The dictionary is trained on so many documents, and so many characters of each.
@@ -49,7 +49,7 @@ def train_dictionary(docs: DataFrame, model: str, wide: bool) -> bytes:
     is too small to train on, its ids are the dictionary.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = spaceless_encoder(model)
+        encode = uncased_encoder(model)
         ids = [_serial(encode([t]).ids, wide) for b in batches for t in b.column("text").to_pylist()]
         try:
             found = zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
@@ -76,7 +76,7 @@ def _write(folder: str, name: str, data: bytes) -> None:
 def write_archive(docs: DataFrame, folder: str, model: str, end: int) -> None:
     """Write the token ids of documents (doc_id, text) into the new ``folder``, by doc_id.
 
-    ``model`` is the file content of a tokenizer that drops white space, ``end`` the id that
+    ``model`` is the file content of a tokenizer that drops white space and case, ``end`` the id that
     closes each document. Ids take two bytes where all of them fit. Null and empty have the closing id only; documents without an id come first, and equal ids by text.
     ``folder`` is a path or URI that all executors reach.
     """
@@ -88,7 +88,7 @@ def write_archive(docs: DataFrame, folder: str, model: str, end: int) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, data = shared.value
-        encode, pack = spaceless_encoder(model), zstandard.ZstdCompressor(level=3, dict_data=_dictionary(data))
+        encode, pack = uncased_encoder(model), zstandard.ZstdCompressor(level=3, dict_data=_dictionary(data))
         part = TaskContext.get().partitionId()
         files, path = FileSystem.from_uri(folder)
         name, out, offset, first = f"ids-{part:06d}-{uuid.uuid4().hex}", None, len(digest), 0

@@ -1,11 +1,13 @@
-"""Token ids of many texts, with every distinct word encoded only once.
+"""Token ids of many texts.
 
 Tokenizers never make a token over certain places of a text. A text cut there gets the
-same ids word by word, so the ids of words already seen are looked up with numpy.
+same ids word by word, so every distinct word is encoded once, and the ids of words already
+seen are looked up with numpy.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Sequence
@@ -14,12 +16,11 @@ from itertools import chain
 
 import numpy as np
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
-#: All characters that Unicode calls white space (Python adds four control characters).
-_WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 #: Characters of words that are kept between calls.
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 22
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -37,10 +38,14 @@ class Encoded:
 
 
 class WordEncoder:
-    """Encodes texts cut into ``words``; ``spelled`` holds the bytes of each id."""
+    """Encodes texts cut into ``words``; ``spelled`` holds the bytes of each id.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], words: str, spelled: Sequence[bytes] | None = None):
-        self.encode, self.words, self.spelled = encode, re.compile(words), spelled
+    ``encode`` gives the ids of some words; ``fold`` is applied to texts first.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], words: str, spelled: Sequence[bytes] | None = None,
+                 fold: Callable[[str], str] | None = None):
+        self.encode, self.words, self.spelled, self.fold = encode, re.compile(words), spelled, fold
         self._forget()
 
     def _forget(self) -> None:
@@ -48,21 +53,31 @@ class WordEncoder:
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.exact, self.size = np.zeros(0, bool), 0
 
+    def _spells(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Which words their ids spell byte by byte; halves are only looked at if the whole differs."""
+        if self.spelled is None or b"".join(map(self.spelled.__getitem__, ids.tolist())) == "".join(words).encode():
+            return np.ones(len(words), bool)
+        if len(words) == 1:
+            return np.zeros(1, bool)
+        half = len(words) // 2
+        cut = counts[:half].sum()
+        return np.concatenate([self._spells(words[:half], ids[:cut], counts[:half]), self._spells(words[half:], ids[cut:], counts[half:])])
+
     def _learn(self, words: list[str]) -> None:
         found = self.encode(words)
         counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, counts.sum())])
+        self.exact = np.concatenate([self.exact, self._spells(words, ids, counts)])
+        self.ids = np.concatenate([self.ids, ids])
         self.counts = np.concatenate([self.counts, counts])
-        exact = [self.spelled is None or b"".join(map(self.spelled.__getitem__, i)) == w.encode() for w, i in zip(words, found)]
-        self.exact = np.concatenate([self.exact, np.array(exact, bool)])
         self.size += sum(map(len, words))
 
     def __call__(self, texts: list[str]) -> Encoded:
         if self.size > REMEMBERED:
             self._forget()
-        words = [self.words.findall(t) for t in texts]
+        words = [self.words.findall(t) for t in (map(self.fold, texts) if self.fold else texts)]
         if new := set().union(*words) - self.place.keys():
             self._learn(list(new))
         last = np.cumsum([0, *map(len, words)])
@@ -72,36 +87,61 @@ class WordEncoder:
         return Encoded(self.ids[spread(self.starts[at], counts)], sums(counts), sums(~self.exact[at]) == 0)
 
 
-def _library(model: str) -> Tokenizer:
+def uncased_encoder(model: str) -> WordEncoder:
+    """For a tokenizer file (JSON) whose tokenizer drops white space and case, as it is set up:
+    strings of its special tokens become those tokens.
+
+    The tokenizer's model gets words of ASCII letters directly, which nothing else would
+    change or split; all other words go the whole way.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return Tokenizer.from_str(model)
+    library = Tokenizer.from_str(model)
+    pieces, special = library.model.tokenize, [t.content for t in library.get_added_tokens_decoder().values()]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        others = iter(library.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [[t.id for t in pieces(w)] if p else next(others).ids for w, p in zip(words, plain)]
 
+    def fold(text: str) -> str:
+        low = text.encode().lower().decode()  # ASCII letters only
+        return text if any(s in low for s in special) else low
 
-def _encode_with(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return WordEncoder(encode, r"[a-z]++(?![^\x00-@\[-\x7f])|[^ \n]+", fold=fold)
 
 
-def spaceless_encoder(model: str) -> WordEncoder:
-    """For a tokenizer file (JSON) whose tokenizer drops white space. Strings of its special
-    tokens become those tokens."""
-    return WordEncoder(_encode_with(_library(model)), r"[^ \n]+")
+class ByteEncoder:
+    """For the file (JSON) of a byte-level tokenizer that splits texts as ``SPLIT`` does.
 
+    Its vocabulary lists merged tokens in the order of the merges, so ids are ranks. Strings
+    of special tokens are plain text. Ids always spell the text.
+    """
 
-def byte_encoder(model: str) -> WordEncoder:
-    """For the file (JSON) of a byte-level tokenizer that puts white space before words.
-    Strings of special tokens are plain text."""
-    tokenizer = _library(model)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(_encode_with(tokenizer), f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+", byte_spelling(tokenizer))
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, model: str):
+        parts = json.loads(model)
+        self.spelled = byte_spelling(parts["model"]["vocab"])
+        merged = [parts["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary is not in the order of the merges")
+        special = {t["id"] for t in parts["added_tokens"]}
+        ranks = {b: i for i, b in enumerate(self.spelled) if i not in special}
+        self.library = tiktoken.Encoding("byte_level", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, texts: list[str]) -> Encoded:
+        ids = [np.array(self.library.encode_ordinary(t), np.int32) for t in texts]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return Encoded(np.concatenate(ids) if ids else np.zeros(0, np.int32), counts, np.ones(len(ids), bool))
 
 
-def byte_spelling(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes that each id of a byte-level tokenizer stands for. Its vocabulary writes
-    printable bytes as themselves and the others, in order, as characters from 256 on."""
+def byte_spelling(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for. It writes printable bytes
+    as themselves and the others, in order, as characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = sorted(set(range(256)) - set(plain))
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    return [bytes(map(byte.__getitem__, tokenizer.id_to_token(i))) for i in range(tokenizer.get_vocab_size())]
+    return [bytes(map(byte.__getitem__, token)) for token in sorted(vocabulary, key=vocabulary.get)]
 
 
 def piece_encoder(model: bytes) -> WordEncoder:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rillet.llm import (
     alignment, archive, chat, decontaminate, duplicates, language, licenses, lines, manifest, mixing, personal, tokens, vectors)
-from rillet.llm.graph import stored
 from rillet.session import job_folder
 
 
@@ -109,7 +108,7 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers in the folder that TOKENIZER_DIR names overlap in each document."""
     folder = os.environ["TOKENIZER_DIR"]
     pair = alignment.Pair.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    return alignment.weigh(stored(alignment.align(_table(spark, tables_dir, "documents"), pair), "aligned"), pair)
+    return alignment.weigh(_table(spark, tables_dir, "documents"), pair)
 
 
 def document_proofs(docs: DataFrame, delivered: Column) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import alignment, archive, manifest
-from rillet.llm.encoders import byte_encoder, piece_encoder, spaceless_encoder
-from rillet.llm.graph import stored
+from rillet.llm.encoders import ByteEncoder, piece_encoder, uncased_encoder
 from rillet.llm.queries import document_proofs
 
 ODD = [" ", "  ", "\n", "\t", "a", "The", "ing", "'s", "12", "!", "...", "é", "́", "ΑΣ", "▁", "<s>", "</s>", "<|endoftext|>",
-       "<0x0A>", "漢字", "　", "\xa0", "\x00", "\x1c", "\x85", "\U0001f600", "İ", "\r\n", "-", "_", " ", "﻿", "x y", " of the"]
+       "<0x0A>", "漢字", "　", "\xa0", "\x00", "\x1c", "\x85", "\U0001f600", "Wörd,", "IT'S", "<|startoftext|>", "<|EndOfText|>", "abc.", "İ", "\r\n", "-", "_", " ", "﻿", "x y", " of the"]
 
 
 def odd_texts(n, seed=1, most=12):
@@ -42,7 +41,7 @@ def pair(tokenizers):
 
 
 @pytest.fixture(scope="module")
-def spaceless(tokenizers):
+def uncased(tokenizers):
     with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as f:
         return f.read()
 
@@ -55,14 +54,14 @@ def docs(spark):
     return spark.createDataFrame(rows, schema).repartition(5)
 
 
-def test_words_have_the_ids_of_whole_texts(pair, spaceless):
-    a, b, w = Tokenizer.from_str(pair.a), sentencepiece.SentencePieceProcessor(model_proto=pair.b), Tokenizer.from_str(spaceless)
+def test_words_have_the_ids_of_whole_texts(pair, uncased):
+    a, b, w = Tokenizer.from_str(pair.a), sentencepiece.SentencePieceProcessor(model_proto=pair.b), Tokenizer.from_str(uncased)
     a.encode_special_tokens = True
     texts = odd_texts(4000)
     split = lambda e: [x.tolist() for x in np.split(e.ids, np.cumsum(e.counts)[:-1])]
-    assert split(spaceless_encoder(spaceless)(texts)) == [w.encode(t, add_special_tokens=False).ids for t in texts]
+    assert split(uncased_encoder(uncased)(texts)) == [w.encode(t, add_special_tokens=False).ids for t in texts]
     spaced = [" " + t for t in texts]
-    assert split(byte_encoder(pair.a)(spaced)) == [a.encode(t, add_special_tokens=False).ids for t in spaced]
+    assert split(ByteEncoder(pair.a)(spaced)) == [a.encode(t, add_special_tokens=False).ids for t in spaced]
     found = piece_encoder(pair.b)(spaced)
     spelled = piece_encoder(pair.b).spelled
     for t, ids, exact in zip(texts, split(found), found.exact):
@@ -71,12 +70,12 @@ def test_words_have_the_ids_of_whole_texts(pair, spaceless):
         assert not exact or ids == want
 
 
-def test_archives_give_all_documents_back(spark, docs, spaceless, scratch):
+def test_archives_give_all_documents_back(spark, docs, uncased, scratch):
     folder = f"{scratch}/archive"
-    archive.write_archive(docs, folder, spaceless, end=2)
+    archive.write_archive(docs, folder, uncased, end=2)
     index = archive.read_index(spark, folder)
     got = archive.read_archive(index, folder).orderBy("start").collect()
-    library, start = Tokenizer.from_str(spaceless), 0
+    library, start = Tokenizer.from_str(uncased), 0
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id, r.text or ""))
     assert [r.doc_id for r in got] == [r.doc_id for r in rows]
     for r, row in zip(got, rows):
@@ -85,7 +84,7 @@ def test_archives_give_all_documents_back(spark, docs, spaceless, scratch):
         start += len(ids)
     one = archive.read_archive(index.where("doc_id = 2"), folder).collect()
     assert [r.doc_id for r in one] == [2]
-    archive.write_archive(docs.where("false"), f"{scratch}/none", spaceless, end=2)
+    archive.write_archive(docs.where("false"), f"{scratch}/none", uncased, end=2)
     assert archive.read_archive(archive.read_index(spark, f"{scratch}/none"), f"{scratch}/none").count() == 0
 
 
@@ -93,7 +92,7 @@ def brute_alignment(texts, pair):
     """What each text's tokens and links are, one token after the other."""
     a, b = Tokenizer.from_str(pair.a), sentencepiece.SentencePieceProcessor(model_proto=pair.b)
     a.encode_special_tokens = True
-    a_bytes, b_bytes = byte_encoder(pair.a).spelled, piece_encoder(pair.b).spelled
+    a_bytes, b_bytes = ByteEncoder(pair.a).spelled, piece_encoder(pair.b).spelled
     found = []
     for t in texts:
         x, y = a.encode(f" {t or ''}", add_special_tokens=False).ids, b.encode(t or "")
@@ -122,7 +121,7 @@ def test_alignment_is_that_of_all_token_pairs(spark, docs, pair, size, frequent)
     most = Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
-    got = alignment.weigh(stored(alignment.align(frame, pair, size), "aligned"), pair, frequent).collect()
+    got = alignment.weigh(frame, pair, size, frequent).collect()
     assert len(got) == len(rows)
     for r in got:
         a, b, text, links = want[r.doc_id]
@@ -131,6 +130,13 @@ def test_alignment_is_that_of_all_token_pairs(spark, docs, pair, size, frequent)
         assert (r.n_best, r.count_sum, r.groups_sha256) == (sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links), digest)
 
 
+def test_aligned_groups_are_arrays_of_ids(spark, pair):
+    got = alignment.align(spark.createDataFrame([(1, "Übergrößen, 12!"), (2, None)], "doc_id long, text string"), pair).orderBy("doc_id").collect()
+    (x, y, text, _), none = brute_alignment(["Übergrößen, 12!"], pair)[0], got[1]
+    assert (got[0].a, got[0].b) == (x, y) and len(got[0].a_size) == text.count("|") and sum(got[0].b_size) == len(y)
+    assert none.a == none.b == none.a_size == none.b_size == []
+
+
 def test_fragments_compose_in_any_order(pair):
     aligner = alignment._Aligner(pair)
     text = " " + " ".join(odd_texts(60, 9)).replace("▁", "").replace("\x00", "")
@@ -152,7 +158,7 @@ def test_long_words_and_empty_tables(spark, pair):
     assert [c[0][c[1]:c[2]] for c in alignment.ranges(text, 300)][0] == "x" * 5000
     assert "".join(c[0].encode()[c[1]:c[2]].decode() for c in alignment.ranges(text, 300)) == text
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.weigh(stored(alignment.align(none, pair), "aligned"), pair).count() == 0
+    assert alignment.weigh(none, pair).count() == alignment.align(none, pair).count() == 0
 
 
 def test_addresses_fill_a_block_without_gaps():
@@ -203,7 +209,7 @@ def test_altered_copies_are_found(spark, docs):
     assert document_proofs(docs.where("false"), F.col("text")).count() == 0
 
 
-def test_checksums_are_those_of_the_ids(spark, docs, spaceless, scratch):
-    archive.write_archive(docs.select("doc_id", "text"), f"{scratch}/a", spaceless, end=2)
+def test_checksums_are_those_of_the_ids(spark, docs, uncased, scratch):
+    archive.write_archive(docs.select("doc_id", "text"), f"{scratch}/a", uncased, end=2)
     rows = archive.read_archive(archive.read_index(spark, f"{scratch}/a"), f"{scratch}/a").select("ids", F.crc32("ids").alias("c")).collect()
     assert all(r.c == zlib.crc32(bytes(r.ids)) for r in rows)
