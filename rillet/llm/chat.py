@@ -1,7 +1,7 @@
 r"""Format conversations of typed content parts for training, and read them back.
 
-Each part of a turn becomes text: a text part with its control strings escaped,
-any other part a placeholder. A turn is ``<|role|>\n text <|end|>\n``. Strings
+Each part of a turn becomes text: text parts as they are, with control strings escaped
+where neighbouring parts meet too, any other part a placeholder. A turn is ``<|role|>\n text <|end|>\n``. Strings
 that could be taken for marks of this or another common template get a backslash
 after their first character, one more than they had, so escaping can be undone.
 """
@@ -48,8 +48,13 @@ def format_conversations(turns: DataFrame, part_tokens: Mapping[str, int] = PART
     parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
     default = F.create_map(*[F.lit(x) for pair in part_tokens.items() for x in pair])
     kind = lambda p: F.coalesce(p["type"], F.lit("text"))
-    body = F.array_join(F.transform(parts, lambda p: F.when(kind(p) == "text", escape(F.coalesce(p["text"], F.lit(""))))
-                                    .otherwise(F.concat(F.lit("<|part:"), F.url_encode(kind(p)), F.lit("|>")))), "")
+    # A control string may be spread over several text parts, so they are joined before escaping.
+    text = lambda p: F.coalesce(p["text"], F.lit(""))
+    placeholder = lambda p: F.concat(F.lit("<|part:"), F.url_encode(kind(p)), F.lit("|>"))
+    pieces = F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), lambda s, p: F.when(
+        kind(p) == "text", F.struct(s["done"].alias("done"), F.concat(s["open"], text(p)).alias("open"))).otherwise(
+        F.struct(F.concat(s["done"], escape(s["open"]), placeholder(p)).alias("done"), F.lit("").alias("open"))))
+    body = F.concat(pieces["done"], escape(pieces["open"]))
     attached = F.transform(F.filter(parts, lambda p: kind(p) != "text"), lambda p: F.struct(
         F.col("turn"), p["type"].alias("type"), p["ref"].alias("ref"),
         F.coalesce(p["tokens"], F.try_element_at(default, p["type"]), F.lit(0)).cast("long").alias("tokens")))

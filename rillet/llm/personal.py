@@ -10,7 +10,7 @@ stretches, and adds spans that the patterns miss, such as phone numbers without
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ MAX_UNITS = 14
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Possessive repeats match the same as greedy ones here, without going back over long runs.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -203,6 +203,17 @@ class SpanModel:
         return np.exp(scores + outside[:, None])
 
 
+def meeting(spans: Iterable[tuple[int, int]], sure: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """For each of ``spans`` (in order, apart from each other) those of ``sure`` (by start) that overlap it."""
+    at, live = 0, []
+    for a, b in spans:
+        while at < len(sure) and sure[at][0] < b:
+            live.append(sure[at])
+            at += 1
+        live = [s for s in live if s[2] > a]
+        yield live
+
+
 def _telling(text: str, a: int, b: int) -> bool:
     return "@" in text[a:b] or len(_digits(text[a:b])) >= 7
 
@@ -230,10 +241,12 @@ def find_personal(docs: DataFrame, model: SpanModel) -> DataFrame:
             return []
         sure = certain_spans(text)
         out = [(a, k, b, True) for a, k, b in sure]
-        for a, b in regions(text):
-            if _telling(text, a, b) and not any(x <= a and b <= y for x, _, y in sure):
-                out += [(a + i, k, a + j, False) for i, k, j in model.decode(text[a:b])
-                        if not any(x < a + j and a + i < y for x, _, y in sure)]
+        more = []
+        places = [(a, b) for a, b in regions(text) if _telling(text, a, b)]
+        for (a, b), near in zip(places, meeting(places, sure)):
+            if not any(x <= a and b <= y for x, _, y in near):
+                more += [(a + i, k, a + j, False) for i, k, j in model.decode(text[a:b])]
+        out += [m for m, near in zip(more, meeting([(a, b) for a, _, b, _ in more], sure)) if not near]
         return [{"start": a, "kind": KINDS[k], "end": b, "certain": c} for a, k, b, c in sorted(out)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
