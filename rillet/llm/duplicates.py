@@ -6,15 +6,17 @@
    nodes share so many values that they also share one among the values that
    are rarest in the corpus, so each node is listed only under those: a passage
    that a third of all texts contain makes no candidates by itself.
-3. Lists that share a node form a cluster. Its nodes are compared in tiles:
-   sketch overlaps bound the similarity estimated from the union's sketch, and
-   what passes is decided by the exact Jaccard similarity of the full sets.
-4. Tiles return a spanning forest of the links they find, never all pairs.
+3. The nodes of a list are compared by their sketches: the union's sketch gives an
+   estimate of the similarity, and pairs that may reach the limit are linked. What is
+   linked, over however many steps, forms a cluster; sharing a value is not enough.
+4. Within a cluster the exact Jaccard similarity of the full sets decides.
+5. Long lists and large clusters are compared in tiles, which return a spanning
+   forest of the links they find, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -80,28 +82,33 @@ def _sketch(docs: DataFrame, words: int, k: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _clusters(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
-    """(node, component) of nodes that share a rare retained value."""
+def _lists(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
+    """node, n and component (a value) of nodes under their rarest retained values."""
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
     frequent = stored(values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1"), "frequent")
     # The unshared values of a node come first in its order; what is left of its prefix are shared ones.
     shared = likely_in(values, ["value"], frequent).join(frequent, "value").groupBy("node").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "value"))).alias("shared"))
     prefix = F.size("shared") - least_overlap(F.col("n"), k, similarity) + 1
-    listed = stored(shared.where(prefix > 0).select("node", F.explode(
-        F.slice("shared", F.lit(1), prefix.cast("int"))["value"]).alias("value")), "lists")
-    first = listed.groupBy("value").agg(F.min("node").alias("b"))
-    return components(listed.join(first, "value").select(F.col("node").alias("a"), "b"))
+    return stored(shared.where(prefix > 0).select("node", "n", F.explode(
+        F.slice("shared", F.lit(1), prefix.cast("int"))["value"]).alias("component")), "lists")
+
+
+def _clusters(nodes: DataFrame, k: int, similarity: float, tile: int) -> DataFrame:
+    """(node, component) of nodes whose sketches are similar, directly or over others."""
+    tiled = stored(_tiles(_lists(nodes, k, similarity), similarity, tile).select("node", "tile", "pairs"), "list_tiles")
+    sketches = tiled.join(nodes.select("node", "sketch"), "node")
+    return components(_linked(sketches, "sketch", _bins(tiled, tile), lambda sets, side: link_sketches(sets, side, k, similarity)))
 
 
 def _tiles(members: DataFrame, similarity: float, tile: int) -> DataFrame:
     """Add ``tile`` and ``pairs``, the pairs of tiles in which a member is compared.
 
-    A cluster of up to ``tile`` nodes is one tile. A larger one is cut by set
+    A component of up to ``tile`` nodes is one tile; one of a single node has none. A larger one is cut by set
     size, so that similar sets are in equal or neighbouring bands, and each band
     by hash.
     """
-    total = members.groupBy("component").agg(F.count("*").alias("total"))
+    total = members.groupBy("component").agg(F.count("*").alias("total")).where("total > 1")
     banded = members.join(total, "component").withColumn(
         "band", F.when(F.col("total") > tile, F.floor(F.log("n") / -np.log(similarity))).otherwise(0).cast("int"))
     parts = (banded.groupBy("component", "band").agg(F.ceil(F.count("*") / tile).cast("int").alias("parts"))
@@ -155,10 +162,68 @@ def link(sets: list[np.ndarray], side: np.ndarray, k: int, similarity: float) ->
     return links
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, k: int, similarity: float) -> bool:
+    """Whether the sketch of the union of two sets leaves ``similarity`` possible.
+
+    The union's sketch, the ``k`` smallest of both, is a sample of the union, and the share of
+    it that lies in both sets estimates their similarity; for small sets it is exact.
+    """
+    both = np.sort(np.concatenate([a, b]))
+    same = both[1:] == both[:-1]
+    size = len(both) - np.count_nonzero(same)
+    if size < k:
+        return np.count_nonzero(same) >= similarity * size - 1e-9
+    largest = both[np.append(True, ~same)][k - 1]
+    return np.count_nonzero(same & (both[1:] <= largest)) >= least_overlap(k, k, similarity)
+
+
+def link_sketches(sketches: list[np.ndarray], side: np.ndarray, k: int, similarity: float) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that may be similar; with two sides, of those across them."""
+    if len(sketches) == 2:
+        return [(0, 1)] if may_be_similar(*sketches, k, similarity) else []
+    forest, postings, links = Forest(len(sketches)), _Postings(sketches), []
+    least, across = least_overlap(np.array([len(s) for s in sketches]), k, similarity), len(set(side.tolist())) > 1
+    for i, sketch in enumerate(sketches):
+        roots = forest.roots()
+        open_ = (roots != roots[i]) & ((side != side[i]) if across else (np.arange(len(sketches)) > i))
+        if open_.any():
+            for j in np.flatnonzero(open_ & (postings.overlaps(i) >= np.maximum(least, least[i]))).tolist():
+                if forest.find(i) != forest.find(j) and may_be_similar(sketch, sketches[j], k, similarity):
+                    forest.join(i, j)
+                    links.append((i, j))
+    return links
+
+
+def _bins(tiled: DataFrame, tile: int) -> int:
+    """How many groups the members of all pairs of tiles are dealt to."""
+    return 1 + (tiled.agg(F.sum(F.size("pairs"))).first()[0] or 0) // (2 * tile)
+
+
+def _linked(members: DataFrame, sets: str, bins: int, find: Callable[[list[np.ndarray], np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """(a, b) node pairs that ``find`` links in the pairs of tiles of ``members`` (node, tile,
+    pairs, and in column ``sets`` sorted hashes)."""
+    placed = members.select("node", "tile", F.col(sets).alias("set"), F.explode("pairs").alias("pair")).select(
+        "node", "set", F.xxhash64("pair").alias("pair"), (F.col("tile") == F.col("pair.y")).alias("side"),
+        F.pmod(F.xxhash64("pair"), F.lit(bins)).alias("bin"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, column = table.column("node").to_pylist(), table.column("set").combine_chunks()
+        side = table.column("side").to_numpy()
+        read = (lambda i: np.frombuffer(column[i].as_buffer(), np.uint64)) if pa.types.is_binary(column.type) else (
+            lambda i: column[i].values.to_numpy().view(np.uint64))
+        found, pairs = [], {}
+        for i, p in enumerate(table.column("pair").to_pylist()):
+            pairs.setdefault(p, {})[node[i]] = i  # a node may have come from several equal rows
+        for at in (list(x.values()) for x in pairs.values() if len(x) > 1):
+            found += [(node[at[i]], node[at[j]]) for i, j in find([read(i) for i in at], side[at])]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return placed.groupBy("bin").applyInArrow(compare, "a binary, b binary")
+
+
 def _links(docs: DataFrame, tiled: DataFrame, words: int, k: int, similarity: float, tile: int) -> DataFrame:
     """(a, b) node pairs that link all similar members of the clusters."""
     tiled = stored(tiled.select(F.col("doc_id").alias("id"), "node", "tile", "pairs"), "tiles")
-    bins = 1 + (tiled.agg(F.sum(F.size("pairs"))).first()[0] or 0) // (2 * tile)
 
     def resolve(batches):
         hasher = WordHasher(NON_SPACE)
@@ -174,23 +239,7 @@ def _links(docs: DataFrame, tiled: DataFrame, words: int, k: int, similarity: fl
     texts = likely_in(docs.select("doc_id", "text"), ["doc_id"], wanted).join(
         tiled, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "tile", "pairs")
     schema = T.StructType([*(texts.schema[c] for c in ("node", "tile", "pairs")), T.StructField("shingles", T.BinaryType())])
-    placed = texts.mapInArrow(resolve, schema).select(
-        "node", "tile", "shingles", F.explode("pairs").alias("pair")).select(
-        "node", "shingles", F.xxhash64("pair").alias("pair"), (F.col("tile") == F.col("pair.y")).alias("side"),
-        F.pmod(F.xxhash64("pair"), F.lit(bins)).alias("bin"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows = table.to_pydict()
-        found, pairs = [], {}
-        for i, p in enumerate(rows["pair"]):
-            pairs.setdefault(p, {})[rows["node"][i]] = i  # a node may have come from several equal rows
-        for at in (list(x.values()) for x in pairs.values()):
-            sets = [np.frombuffer(rows["shingles"][i], np.uint64) for i in at]
-            side = np.array([rows["side"][i] for i in at])
-            found += [(rows["node"][at[i]], rows["node"][at[j]]) for i, j in link(sets, side, k, similarity)]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
-
-    return placed.groupBy("bin").applyInArrow(compare, "a binary, b binary")
+    return _linked(texts.mapInArrow(resolve, schema), "shingles", _bins(tiled, tile), lambda sets, side: link(sets, side, k, similarity))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64, tile: int = 512) -> DataFrame:
@@ -206,7 +255,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, k:
     marked = stored(_sketch(docs, words, k), "sketches")
     nodes = marked.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
                                                       F.first("sketch").alias("sketch"))
-    clusters = _clusters(nodes, k, similarity)
+    clusters = _clusters(nodes, k, similarity, tile)
     tiled = _tiles(nodes.drop("sketch").join(clusters, "node"), similarity, tile)
     linked = components(_links(docs, tiled, words, k, similarity, tile))
     first = nodes.select("node", "doc_id").join(linked, "node", "left").withColumn(

@@ -102,6 +102,27 @@ def test_near_duplicates_have_the_components_of_all_pairs(docs, texts, words, si
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, r in enumerate(root) if r == i]
 
 
+def test_texts_that_only_share_passages_form_no_clusters(spark):
+    rng = random.Random(3)
+    passages = [sentence(rng, 12) for _ in range(150)]
+    rows = [(i, "\n".join(rng.sample(passages, 12))) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = duplicates._sketch(frame, 3, 64).where("n > 0")
+    lists = duplicates._lists(nodes, 64, 0.5)
+    assert lists.count() > 1000  # so many shared values, and yet:
+    assert duplicates._clusters(nodes, 64, 0.85, 512).count() == 0
+
+
+def test_sketches_of_unions_estimate_the_similarity():
+    rng = np.random.default_rng(4)
+    for share in (0.2, 0.5, 0.85, 0.95):
+        both, a, b = (rng.integers(0, 1 << 63, int(n), np.uint64) for n in (3000 * share, 1500 * (1 - share), 1500 * (1 - share)))
+        sketch = lambda x: np.unique(np.concatenate([both, x]))[:64]
+        assert duplicates.may_be_similar(sketch(a), sketch(b), 64, 0.85) == (share > 0.8)
+    small = np.arange(20, dtype=np.uint64)
+    assert duplicates.may_be_similar(small, small[:17], 64, 0.85) and not duplicates.may_be_similar(small, small[:16], 64, 0.85)
+
+
 def test_vectors_link_as_their_exact_cosines(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((4, 16))
