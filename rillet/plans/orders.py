@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import keyed, routing
+from rillet.operators.fold import keyed_fold
 from rillet.operators.lateness import label_late
 from rillet.operators.scan import time_chunk
 from rillet.operators.windows import (
@@ -53,6 +54,30 @@ FROM order_events GROUP BY user_id
 """
 
 
+#: Checksums are remainders of this prime.
+CHECKSUM_MODULUS = 1_000_000_007
+
+
+def next_checksum(a, b):
+    """Fold two (orders, checksum) records; the result depends on their order."""
+    return a.orders + b.orders, (31 * a.checksum + b.checksum) % CHECKSUM_MODULUS
+
+
+def user_order_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and checksum of each user. Two replays of the feed delivered the same orders in
+    the same order if all checksums are equal."""
+    record = {"orders": F.lit(1).cast("long"), "checksum": F.pmod("seq", F.lit(CHECKSUM_MODULUS))}
+    return keyed_fold(orders(spark, tables_dir), ["user_id"], ARRIVAL_ORDER, record, next_checksum)
+
+
+ORDER_CHECKSUM_SQL = """
+SELECT user_id, count(*)::BIGINT AS orders,
+       list_reduce(list(seq % 1000000007 ORDER BY arrival_ts, seq),
+                   (a, b) -> (31 * a + b) % 1000000007)::BIGINT AS checksum
+FROM order_events GROUP BY user_id
+"""
+
+
 def order_money_rolling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On every order, its user's running money total in arrival order."""
     df = orders(spark, tables_dir).select("seq", "user_id", "money", "arrival_ts")

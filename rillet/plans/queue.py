@@ -128,6 +128,51 @@ def quarantine(recs: DataFrame, reason_fn) -> DataFrame:
         "topic", "part_no", "msg_offset", "value", "reason")
 
 
+#: Columns of :func:`typed_records`, without the table.
+TYPED_RECORD = "topic string, part_no int, msg_offset bigint, value string, f0 string, f1 string, event_ts timestamp, reason string"
+# First and last second of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def typed_records(recs: DataFrame) -> DataFrame:
+    """Records of the pair and triple topics with typed fields, and the table that each belongs to.
+
+    A record that can't be parsed goes to table ``quarantine`` with its value and the first
+    rule that it breaks: a null value, too few fields, a third field that is no number, or a time
+    outside of the years 1 to 9999. Others go to the table of their topic. Works on streams.
+    """
+    df = with_fields(recs).withColumn("__n", parse_integer(F.get("__f", F.lit(2)), "bigint"))
+    triple, scale = F.col("topic") != "pairs", F.when(F.col("topic") == "triples_ms", 1000).otherwise(1)
+    low, high = F.lit(_FIRST_SECOND) * scale, F.lit(_LAST_SECOND) * scale + scale - 1
+    df = df.withColumn("reason", first_reason([
+        ("null", F.col("value").isNull()), ("fields", F.size("__f") < F.when(triple, 3).otherwise(2)),
+        ("number", triple & F.col("__n").isNull()), ("time", triple & ~F.col("__n").between(low, high))]))
+    good = lambda c: F.when(F.col("reason").isNull(), c)
+    micros = F.when(triple & F.col("reason").isNull(), F.col("__n") * (F.lit(1_000_000) / scale).cast("long"))
+    return df.select("topic", "part_no", "msg_offset", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        good(F.get("__f", F.lit(0))).alias("f0"),
+        good(F.get("__f", F.lit(1))).alias("f1"), F.timestamp_micros(micros).alias("event_ts"), "reason",
+        F.coalesce(good(F.col("topic")), F.lit("quarantine")).alias("table"))
+
+
+TYPED_RECORDS_SQL = """
+WITH once AS (SELECT DISTINCT topic, part_no, msg_offset, value FROM topic_records),
+parsed AS (
+  SELECT *, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f FROM once),
+numbered AS (SELECT *, CASE WHEN regexp_full_match(trim(f[3], ' '), '[+-]?[0-9]+') THEN try_cast(trim(f[3], ' ') AS BIGINT) END AS n FROM parsed),
+judged AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null'
+                 WHEN len(f) < CASE topic WHEN 'pairs' THEN 2 ELSE 3 END THEN 'fields'
+                 WHEN topic <> 'pairs' AND n IS NULL THEN 'number'
+                 WHEN topic = 'triples_s' AND n NOT BETWEEN -62135596800 AND 253402300799 THEN 'time'
+                 WHEN topic = 'triples_ms' AND n NOT BETWEEN -62135596800000 AND 253402300799999 THEN 'time' END AS reason FROM numbered)
+SELECT topic, part_no, msg_offset, CASE WHEN reason IS NULL THEN f[1] END AS f0, CASE WHEN reason IS NULL THEN f[2] END AS f1,
+       CASE WHEN reason IS NULL AND topic <> 'pairs' THEN make_timestamp(n * CASE topic WHEN 'triples_s' THEN 1000000 ELSE 1000 END) END AS event_ts, reason
+FROM judged
+"""
+
+
 def parse_pairs_sql_view(spark: SparkSession, tables_dir: str,
                          view: str = "pairs") -> DataFrame:
     """Valid pairs exposed as view ``view`` and selected through SQL; the others go

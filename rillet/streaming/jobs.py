@@ -18,8 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import token_rows
+from rillet.plans.queue import TYPED_RECORD, typed_records
 from rillet.plans.words import POISON_TOKEN, STOP_WORD, clean_lines, fail_on_poison, poison_lines
+from rillet.operators.scan import Running, time_chunk
+from rillet.streaming.scan import running_writer
 from rillet.streaming.sinks import batch_folder_writer
+from rillet.streaming.tables import read_tables, tables_writer
 from rillet.streaming.state import (
     StreamRunning, count_windows_stream, keyed_running_stream, sessions_stream)
 
@@ -217,14 +221,74 @@ def retract_stream(orders: DataFrame) -> DataFrame:
         StreamRunning("n_before", "count", inclusive=False),
         StreamRunning("before", "sum", "money", inclusive=False),
         StreamRunning("after", "sum", "money")], ["seq", "user_id"])
+    return changelog_rows(states)
+
+
+def start_running_values(orders: DataFrame, measures: list[Running], emit, out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Write what ``emit`` makes of every order and its user's running ``measures`` to ``out``;
+    read it with :func:`rillet.streaming.scan.read_running`. A user who places a third of all
+    orders is spread over many tasks."""
+    write = running_writer(["user_id"], ORDER_ARRIVAL, measures, time_chunk("arrival_ts"), out, emit)
+    return _writer(orders.select("seq", "user_id", "money", "arrival_ts"), checkpoint, trigger).foreachBatch(write).start()
+
+
+def start_running_money(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """seq, user_id, running_money: on every order, its user's money total so far."""
+    return start_running_values(orders, [Running("running_money", "sum", F.col("money"))],
+                                lambda rows: rows.select("seq", "user_id", "running_money"), out, checkpoint, trigger)
+
+
+def start_running_max_money(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """seq, user_id, max_money: on every order, its user's largest money so far."""
+    return start_running_values(orders, [Running("max_money", "max", F.col("money"))],
+                                lambda rows: rows.select("seq", "user_id", "max_money"), out, checkpoint, trigger)
+
+
+def start_max_records(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """seq, user_id, max_money, max_seq, max_arrival_ts: on every order, the record with its
+    user's largest money so far; the earliest wins ties."""
+    best = F.when(F.col("money").isNotNull(), F.struct(
+        "money", (-F.unix_micros("arrival_ts")).alias("earliest"), (-F.col("seq")).alias("first")))
+    return start_running_values(orders, [Running("best", "max", best)], lambda rows: rows.select(
+        "seq", "user_id", F.col("best.money").alias("max_money"), (-F.col("best.first")).alias("max_seq"),
+        F.timestamp_micros(-F.col("best.earliest")).alias("max_arrival_ts")), out, checkpoint, trigger)
+
+
+def start_money_changelog(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """seq, user_id, is_add, total: every order retracts its user's old total, if there is one,
+    and adds the new one."""
+    return start_running_values(orders, [
+        Running("n_before", "count", F.lit(1), inclusive=False), Running("before", "sum", F.col("money"), inclusive=False),
+        Running("after", "sum", F.col("money"))], changelog_rows, out, checkpoint, trigger)
+
+
+def changelog_rows(states: DataFrame) -> DataFrame:
+    """seq, user_id, is_add, total of orders with their totals before and after."""
     pair = F.array(
-        F.when(F.col("n_before") > 0, F.struct(F.lit(False).alias("is_add"),
-                                               F.col("before").alias("total"))),
+        F.when(F.col("n_before") > 0, F.struct(F.lit(False).alias("is_add"), F.col("before").alias("total"))),
         F.struct(F.lit(True).alias("is_add"), F.col("after").alias("total")))
     rows = states.select("seq", "user_id", F.explode(pair).alias("c")).where(F.col("c").isNotNull())
     return rows.select("seq", "user_id", "c.is_add", "c.total")
 
 
+def start_topic_tables(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                       before_commit=None) -> StreamingQuery:
+    """Load queue records into a table per topic and bad ones into table ``quarantine``.
+
+    Records are told apart by topic, partition and offset, and kept in the query's state, so a
+    redelivered one is left out however late it comes; use the RocksDB state store for long
+    runs. Read the tables with :func:`read_topic_tables`.
+    """
+    once = records.dropDuplicates(["topic", "part_no", "msg_offset"])
+    return _writer(typed_records(once), checkpoint, trigger).foreachBatch(tables_writer(out, before_commit=before_commit)).start()
+
+
+def read_topic_tables(spark: SparkSession, out: str) -> DataFrame:
+    """All records that :func:`start_topic_tables` has committed, with their ``table``."""
+    return read_tables(spark, out, TYPED_RECORD)
+
+
 def order_count_windows_stream(orders: DataFrame, size: int = 5, slide: int = 3) -> DataFrame:
     """user_id, k, money, seq: on every ``slide``-th order of a user, the
     money over that user's last ``size`` orders, from bounded keyed state
