@@ -27,7 +27,7 @@ def _fold_sorted(rows: DataFrame, keys: list[str], order: list[str], fields: lis
             for row in zip(*columns):
                 here, own = row[:len(keys)], record(*row[len(keys):])
                 if value is not None and here == key:
-                    value = fn(value, own)
+                    value = record(*fn(value, own))
                     continue
                 if value is not None:
                     done.append((*key, *value))

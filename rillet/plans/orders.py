@@ -73,7 +73,7 @@ def user_order_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
 ORDER_CHECKSUM_SQL = """
 SELECT user_id, count(*)::BIGINT AS orders,
        list_reduce(list(seq % 1000000007 ORDER BY arrival_ts, seq),
-                   (a, b) -> (31 * a + b) % 1000000007)::BIGINT AS checksum
+                   lambda a, b: (31 * a + b) % 1000000007)::BIGINT AS checksum
 FROM order_events GROUP BY user_id
 """
 

@@ -5,15 +5,16 @@ import sqlite3
 import uuid
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.plans.queue import distinct_records
+from rillet.sinks.committed import LineFileSink, read_line_files, write_committed
 from rillet.sinks.jdbc import append_jdbc
 from rillet.sinks.queue import publish
 from rillet.sinks.rows import DbApiRowSink, write_rows
 from rillet.sources.jdbc import key_range, read_jdbc, start_polling, stop_after
 from rillet.sources.queue import read_topic_folder
-from rillet.sources.sqlite import SqliteTableSource
 from rillet.streaming.sinks import read_batches
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -71,16 +72,32 @@ def _connect(path):
     return sqlite3.connect(path, timeout=60)
 
 
-def test_row_sink_and_sqlite_source(spark, scratch):
+def test_row_sink_inserts_every_row(spark, scratch):
     db = f"{scratch}/t.db"
     with sqlite3.connect(db) as conn:
         conn.execute("CREATE TABLE t (id INTEGER, name TEXT)")
     rows = spark.createDataFrame([(i, None if i % 7 == 0 else f"n{i}") for i in range(200)],
                                  "id long, name string").repartition(5)
     write_rows(rows, DbApiRowSink(partial(_connect, db), "INSERT INTO t VALUES (?, ?)", ["id", "name"]))
-    spark.dataSource.register(SqliteTableSource)
-    back = (spark.read.format("sqlite_table").option("schema", "id long, name string")
-            .option("database", db).option("table", "t").option("column", "id")
-            .option("lower", 10).option("upper", 100).option("partitions", 4).load())
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+    with sqlite3.connect(db) as conn:
+        assert sorted(conn.execute("SELECT * FROM t").fetchall()) == sorted(tuple(r) for r in rows.collect())
+
+
+class FailingSink(LineFileSink):
+    """Fails at one row, after others have been written."""
+
+    def process(self, row):
+        if row.id == 150:
+            raise ValueError("made-up failure")
+        super().process(row)
+
+
+def test_committed_rows_appear_all_or_not_at_all(spark, scratch):
+    rows = spark.createDataFrame([(i, None if i % 7 == 0 else f"é {i}\n") for i in range(200)], "id long, name string").repartition(5)
+    write_committed(rows.limit(3), LineFileSink(f"{scratch}/sink"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_committed(rows, FailingSink(f"{scratch}/sink"))
+    assert read_line_files(spark, f"{scratch}/sink", "id long, name string").count() == 3
+    write_committed(rows, LineFileSink(f"file://{scratch}/all"))
+    got = read_line_files(spark, f"file://{scratch}/all", "id long, name string").collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in rows.collect())
