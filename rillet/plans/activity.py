@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.scan import Running, keyed_scan, time_chunk
 from rillet.operators.windows import session_window_agg, time_window_agg
 from rillet.sources.tables import read_table
 
@@ -92,3 +93,34 @@ SELECT username, min(visit_ts) AS session_start,
        make_timestamptz(max(us) + 1800000000) AS session_end, count(*)::BIGINT AS visits
 FROM s GROUP BY username, sid
 """
+
+
+#: Two payments further apart than this raise no alert.
+ALERT_SECONDS = 10 * 60
+
+
+def card_location_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two payments in a row with one card, at different places within 10 minutes.
+
+    Spelling variants of cards and places are folded and repeated rows count once. The scan
+    finds each card's payment before, also for a card with a large share of all rows.
+    """
+    df = read_table(spark, tables_dir, "card_swipes")
+    payments = df.where((F.lower(F.trim("action")) == "consumption") & F.col("swipe_ts").isNotNull()).select(
+        F.replace("card_id", F.lit(" "), F.lit("")).alias("card_id"), "swipe_ts", F.lower(F.trim("location")).alias("location"))
+    before = Running("before", "max", F.struct("swipe_ts", "location"), inclusive=False)
+    found = keyed_scan(payments.dropna().distinct(), ["card_id"], ["swipe_ts", "location"], [before], time_chunk("swipe_ts", 60))
+    near = F.unix_micros("swipe_ts") - F.unix_micros("before.swipe_ts") <= ALERT_SECONDS * 1_000_000
+    return found.where((F.col("before.location") != F.col("location")) & near).select(
+        "card_id", F.col("before.swipe_ts").alias("first_ts"), F.col("before.location").alias("first_location"),
+        F.col("swipe_ts").alias("second_ts"), F.col("location").alias("second_location"))
+
+
+LOCATION_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT replace(card_id, ' ', '') AS card_id, swipe_ts, lower(trim(location, ' ')) AS location FROM card_swipes
+           WHERE lower(trim(action, ' ')) = 'consumption' AND swipe_ts IS NOT NULL AND card_id IS NOT NULL AND location IS NOT NULL),
+l AS (SELECT *, lag(swipe_ts) OVER w AS first_ts, lag(location) OVER w AS first_location FROM p
+      WINDOW w AS (PARTITION BY card_id ORDER BY swipe_ts, location))
+SELECT card_id, first_ts, first_location, swipe_ts AS second_ts, location AS second_location FROM l
+WHERE first_location <> location AND epoch_us(swipe_ts) - epoch_us(first_ts) <= 600000000
+"""

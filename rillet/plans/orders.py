@@ -8,13 +8,13 @@ CHUNK_SECONDS so a hot user is never handled by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators import keyed, routing
 from rillet.operators.fold import keyed_fold
 from rillet.operators.lateness import label_late
-from rillet.operators.scan import time_chunk
+from rillet.operators.scan import Running, keyed_scan, time_chunk
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, time_window_agg)
 from rillet.session import job_folder
@@ -339,3 +339,59 @@ def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> Data
         .select("user_id", F.timestamp_millis("event_time").alias("ts"))
     return time_window_agg(df, [], "ts", "1 hour", None, [
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("distinct_users")])
+
+
+def order_window_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and 5 s windows whose live sums are wrong, since orders came late or twice.
+
+    The live side has every order but the late ones; the true side has the first delivery of
+    each order.
+    """
+    df = orders(spark, tables_dir).select("order_id", "user_id", "money", "event_time", "arrival_ts", "seq")
+    live = label_late(df, "event_time", ARRIVAL_ORDER, "arrival_ts", WINDOW_MS, DELAY_MS, CHUNK_SECONDS).where("not is_late")
+    start = F.timestamp_millis(F.col("event_time") - F.pmod("event_time", F.lit(WINDOW_MS)))
+    true = keyed.first_delivery(df, "order_id", ARRIVAL_ORDER, ["user_id", "money", "event_time"]).where("event_time is not null")
+    both = live.select("user_id", "window_start", "money", F.lit(True).alias("live")).union(
+        true.select("user_id", start, "money", F.lit(False)))
+    rows = lambda side: F.count_if(side)
+    money = lambda side: F.coalesce(F.sum(F.when(side, F.col("money").cast("long"))), F.lit(0).cast("long"))
+    found = both.groupBy("user_id", "window_start").agg(
+        rows(F.col("live")).alias("live_orders"), rows(~F.col("live")).alias("true_orders"),
+        money(F.col("live")).alias("live_money"), money(~F.col("live")).alias("true_money"))
+    return found.where("live_orders <> true_orders or live_money <> true_money")
+
+
+RECONCILIATION_SQL = _LATE_BASE.rstrip() + """,
+live AS (SELECT user_id, ws, count(*) AS n, coalesce(sum(money), 0) AS m FROM l WHERE is_late = false GROUP BY user_id, ws),
+firsts AS (SELECT * FROM order_events QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_ts, seq) = 1),
+tru AS (SELECT user_id, event_time // 5000 * 5000 AS ws, count(*) AS n, coalesce(sum(money), 0) AS m FROM firsts
+        WHERE event_time IS NOT NULL GROUP BY user_id, event_time // 5000)
+SELECT coalesce(live.user_id, tru.user_id) AS user_id, make_timestamptz(coalesce(live.ws, tru.ws) * 1000) AS window_start,
+       coalesce(live.n, 0)::BIGINT AS live_orders, coalesce(tru.n, 0)::BIGINT AS true_orders,
+       coalesce(live.m, 0)::BIGINT AS live_money, coalesce(tru.m, 0)::BIGINT AS true_money
+FROM live FULL JOIN tru ON live.user_id IS NOT DISTINCT FROM tru.user_id AND live.ws = tru.ws
+WHERE coalesce(live.n, 0) <> coalesce(tru.n, 0) OR coalesce(live.m, 0) <> coalesce(tru.m, 0)
+"""
+
+
+def watermark_delay_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every delay that some order needs: how many need exactly it, and how many a longer one."""
+    df = orders(spark, tables_dir).where("event_time is not null").select("event_time", "arrival_ts", "seq")
+    before = Running("newest", "max", F.col("event_time"), inclusive=False)
+    scanned = keyed_scan(df, [], ARRIVAL_ORDER, [before], _chunk(), carry_factor=3600)
+    behind = F.col("newest") - (F.col("event_time") - F.pmod("event_time", F.lit(WINDOW_MS)) + WINDOW_MS)
+    needed = F.when(behind >= 0, F.floor(behind / 1000) + 1).otherwise(0).cast("long")
+    counts = scanned.groupBy(needed.alias("delay_s")).agg(F.count("*").alias("orders"))
+    # One row per delay, at most the seconds that the feed spans.
+    longer = Window.orderBy(F.desc("delay_s")).rowsBetween(Window.unboundedPreceding, -1)
+    late = F.coalesce(F.sum("orders").over(longer), F.lit(0))
+    return counts.select("delay_s", "orders", late.alias("late_orders"), (late / F.sum("orders").over(Window.partitionBy())).alias("late_share"))
+
+
+DELAY_STUDY_SQL = """
+WITH b AS (SELECT event_time, max(event_time) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - (event_time // 5000 * 5000 + 5000) AS behind FROM order_events WHERE event_time IS NOT NULL),
+d AS (SELECT CASE WHEN behind >= 0 THEN behind // 1000 + 1 ELSE 0 END AS delay_s, count(*) AS orders FROM b GROUP BY 1)
+SELECT delay_s::BIGINT AS delay_s, orders::BIGINT AS orders, (sum(orders) OVER () - sum(orders) OVER (ORDER BY delay_s))::BIGINT AS late_orders,
+       (sum(orders) OVER () - sum(orders) OVER (ORDER BY delay_s))::DOUBLE / sum(orders) OVER () AS late_share FROM d
+"""

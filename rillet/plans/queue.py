@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.parse import fail_if, first_reason, is_integer, parse_integer
 from rillet.functions.text import split_fields
+from rillet.operators.scan import Running, keyed_scan, time_chunk
 from rillet.operators.routing import union_all
 from rillet.sinks.tables import write_quarantine
 from rillet.sources.tables import read_table
@@ -271,3 +272,31 @@ TRIPLES_QUARANTINE_SQL = _FIELDS.format(n=3, number=_NUMBER) + """
 SELECT topic, part_no, msg_offset, value, reason FROM v
 WHERE topic IN ('triples_ms', 'triples_s') AND reason IS NOT NULL
 """
+
+
+def triples_with_latest_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every triple with the value that the pairs topic last published for its code.
+
+    Pairs and triples of a code are scanned together in time order, so the latest pair is a
+    running maximum, also where one code has a large share of all records.
+    """
+    recs = with_fields(distinct_records(records(spark, tables_dir)))
+    pair = F.col("topic") == "pairs"
+    rows = recs.where(F.size("__f") >= F.when(pair, 2).otherwise(3)).select(
+        "topic", "part_no", "msg_offset", "msg_ts", F.col("__f")[0].alias("code"), F.col("__f")[1].alias("second"), (~pair).alias("triple"))
+    latest = F.when(~F.col("triple"), F.struct("msg_ts", "part_no", "msg_offset", "second"))
+    found = keyed_scan(rows, ["code"], ["msg_ts", "triple", "topic", "part_no", "msg_offset"], [Running("latest", "max", latest)],
+                       time_chunk("msg_ts", 60))
+    return found.where("triple").select("topic", "part_no", "msg_offset", "msg_ts", "code", F.col("latest.second").alias("value"),
+                                        F.col("latest.msg_ts").alias("value_ts"))
+
+
+LATEST_PAIR_SQL = """
+WITH once AS (SELECT DISTINCT topic, part_no, msg_offset, msg_ts, value FROM topic_records WHERE value IS NOT NULL),
+f AS (SELECT *, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f FROM once),
+r AS (SELECT *, f[1] AS code FROM f WHERE len(f) >= CASE topic WHEN 'pairs' THEN 2 ELSE 3 END),
+l AS (SELECT *, max(CASE WHEN topic = 'pairs' THEN {'t': msg_ts, 'p': part_no, 'o': msg_offset, 'v': f[2]} END) OVER (
+        PARTITION BY code ORDER BY msg_ts RANGE UNBOUNDED PRECEDING) AS x FROM r)
+SELECT topic, part_no, msg_offset, msg_ts, code, x.v AS value, x.t AS value_ts FROM l WHERE topic <> 'pairs'
+"""

@@ -8,7 +8,7 @@ tokens is (arrival_ts, line_id, position in line).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import has_visible_char, split_tokens, token_rows
@@ -297,3 +297,24 @@ SELECT field, value FROM cnt
 UNION ALL
 SELECT field, value FROM word_hash WHERE field NOT IN (SELECT field FROM cnt)
 """
+
+
+def trending_words_hourly(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The words whose count rose most against the hour before, in each hour of arrival."""
+    hour = F.timestamp_micros(F.unix_micros("arrival_ts") - F.pmod(F.unix_micros("arrival_ts"), F.lit(3_600_000_000)))
+    counts = token_stream_rows(lines(spark, tables_dir)).groupBy(hour.alias("window_start"), "word").agg(F.count("*").alias("count"))
+    none = F.lit(0).cast("long")
+    shifted = counts.select((F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"), "word", none, F.col("count"))
+    both = counts.withColumn("previous", none).union(shifted).groupBy("window_start", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    order = Window.partitionBy("window_start").orderBy(F.desc(F.col("count") - F.col("previous")), "word")
+    ranked = both.where("count > previous").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("window_start", "rank", "word", "count", "previous")
+
+
+TRENDING_SQL = _TOK_TS.rstrip() + """,
+c AS (SELECT us // 3600000000 AS h, word, count(*) AS n FROM tok GROUP BY 1, 2),
+d AS (SELECT c.h, c.word, c.n, coalesce(p.n, 0) AS p FROM c LEFT JOIN c AS p ON p.word = c.word AND p.h = c.h - 1)
+SELECT make_timestamptz(h * 3600000000) AS window_start, rank::INTEGER AS rank, word, n::BIGINT AS count, p::BIGINT AS previous
+FROM (SELECT *, row_number() OVER (PARTITION BY h ORDER BY n - p DESC, word) AS rank FROM d WHERE n > p) WHERE rank <= 10
+"""
