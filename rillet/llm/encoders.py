@@ -19,6 +19,8 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
+#: Lower-case letters beyond ASCII in a character class: those of Latin-1.
+_WESTERN = r"\xdf-\xf6\xf8-\xff"
 #: Characters of words that are kept between calls.
 REMEMBERED = 1 << 22
 
@@ -91,23 +93,27 @@ def uncased_encoder(model: str) -> WordEncoder:
     """For a tokenizer file (JSON) whose tokenizer drops white space and case, as it is set up:
     strings of its special tokens become those tokens.
 
-    The tokenizer's model gets words of ASCII letters directly, which nothing else would
-    change or split; all other words go the whole way.
+    The tokenizer's model, which is byte-level, gets words of lower-case western letters
+    directly, since nothing else would change or split them; all other words go the whole way.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     library = Tokenizer.from_str(model)
     pieces, special = library.model.tokenize, [t.content for t in library.get_added_tokens_decoder().values()]
 
+    symbol = {b: c for c, b in byte_symbols().items()}
+    letters = {c: "".join(map(symbol.get, chr(c).encode())) for c in (*range(0xDF, 0xF7), *range(0xF8, 0x100))}
+    simple = re.compile(f"[a-z{_WESTERN}]+").fullmatch
+
     def encode(words: list[str]) -> list[list[int]]:
-        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        plain = list(map(simple, words))
         others = iter(library.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [[t.id for t in pieces(w)] if p else next(others).ids for w, p in zip(words, plain)]
+        return [[t.id for t in pieces(w if w.isascii() else w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
 
     def fold(text: str) -> str:
         low = text.encode().lower().decode()  # ASCII letters only
         return text if any(s in low for s in special) else low
 
-    return WordEncoder(encode, r"[a-z]++(?![^\x00-@\[-\x7f])|[^ \n]+", fold=fold)
+    return WordEncoder(encode, rf"[a-z{_WESTERN}]++(?![^\x00-@\[-\x7f])|[^ \n]+", fold=fold)
 
 
 class ByteEncoder:
@@ -135,12 +141,17 @@ class ByteEncoder:
         return Encoded(np.concatenate(ids) if ids else np.zeros(0, np.int32), counts, np.ones(len(ids), bool))
 
 
-def byte_spelling(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes that each id of a byte-level vocabulary stands for. It writes printable bytes
-    as themselves and the others, in order, as characters from 256 on."""
+def byte_symbols() -> dict[str, int]:
+    """The characters by which byte-level vocabularies write bytes: printable ones as
+    themselves and the others, in order, as characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = sorted(set(range(256)) - set(plain))
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+def byte_spelling(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    byte = byte_symbols()
     return [bytes(map(byte.__getitem__, token)) for token in sorted(vocabulary, key=vocabulary.get)]
 
 

@@ -20,7 +20,7 @@ from rillet.llm.encoders import ByteEncoder, piece_encoder, uncased_encoder
 from rillet.llm.queries import document_proofs
 
 ODD = [" ", "  ", "\n", "\t", "a", "The", "ing", "'s", "12", "!", "...", "é", "́", "ΑΣ", "▁", "<s>", "</s>", "<|endoftext|>",
-       "<0x0A>", "漢字", "　", "\xa0", "\x00", "\x1c", "\x85", "\U0001f600", "Wörd,", "IT'S", "<|startoftext|>", "<|EndOfText|>", "abc.", "İ", "\r\n", "-", "_", " ", "﻿", "x y", " of the"]
+       "<0x0A>", "漢字", "　", "\xa0", "\x00", "\x1c", "\x85", "\U0001f600", "Wörd,", "IT'S", "<|startoftext|>", "<|EndOfText|>", "abc.", "größe", "ñÿ", "É", "ªº÷", "İ", "\r\n", "-", "_", " ", "﻿", "x y", " of the"]
 
 
 def odd_texts(n, seed=1, most=12):
