@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -196,24 +196,25 @@ def _packed(docs: DataFrame, pair: Pair, size: int) -> DataFrame:
                 [*(batch.column(c) for c in ("row", "doc_id", "part")), pa.array([f.exact for f in found], pa.bool_()), *_columns(found)],
                 ["row", "doc_id", "part", "exact", *_ARRAYS])
 
-    def compose(table: pa.Table) -> pa.Table:
+    def compose(whole: bool) -> Callable[[pa.Table], pa.Table]:
+        return lambda table: composed(table, whole)
+
+    def composed(table: pa.Table, whole: bool) -> pa.Table:
         batch = table.sort_by("part").combine_chunks().to_batches()[0]
         found = reduce(Fragment.__add__, (Fragment(e, *x) for e, x in zip(batch.column("exact").to_pylist(), _arrays(batch))))
+        found = found.closed() if whole else found
         return pa.table([*(batch.column(c).slice(0, 1) for c in ("row", "doc_id")), pa.array([batch.column("part")[0].as_py() // FAN_IN]),
                          pa.array([found.exact]), *_columns([found])], names=table.column_names)
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 1):
-            found = Fragment(batch.column("exact")[0].as_py(), *next(_arrays(batch))).closed()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_columns([found])], ["doc_id", *_ARRAYS])
-
     schema = T.StructType([*row, T.StructField("exact", T.BooleanType()), *fields])
     fragments = cut.repartition("row", "part").mapInArrow(partial, schema)
     parts = (cut.agg(F.max("part")).first()[0] or 0) + 1
-    while parts > 1:
-        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(compose, schema)
+    whole = False
+    while not whole:
         parts = -(-parts // FAN_IN)
-    return short.union(fragments.mapInArrow(close, result))
+        whole = parts == 1
+        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(compose(whole), schema)
+    return short.union(fragments.select(result.names))
 
 
 def _links(a: np.ndarray, b: np.ndarray, lengths: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

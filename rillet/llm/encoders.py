@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 #: Lower-case letters beyond ASCII in a character class: those of Latin-1.
 _WESTERN = r"\xdf-\xf6\xf8-\xff"
-#: Characters of words that are kept between calls.
+#: Characters of words that are kept between calls, unless an encoder says otherwise.
 REMEMBERED = 1 << 22
 
 
@@ -46,8 +46,8 @@ class WordEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], words: str, spelled: Sequence[bytes] | None = None,
-                 fold: Callable[[str], str] | None = None):
-        self.encode, self.words, self.spelled, self.fold = encode, re.compile(words), spelled, fold
+                 fold: Callable[[str], str] | None = None, remembered: int = REMEMBERED):
+        self.encode, self.words, self.spelled, self.fold, self.remembered = encode, re.compile(words), spelled, fold, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -77,7 +77,7 @@ class WordEncoder:
         self.size += sum(map(len, words))
 
     def __call__(self, texts: list[str]) -> Encoded:
-        if self.size > REMEMBERED:
+        if self.size > self.remembered:
             self._forget()
         words = [self.words.findall(t) for t in (map(self.fold, texts) if self.fold else texts)]
         if new := set().union(*words) - self.place.keys():
@@ -160,7 +160,7 @@ def piece_encoder(model: bytes) -> WordEncoder:
     The texts given here start with that space."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     encode = lambda words: library.encode([w[1:] for w in words], num_threads=1)
-    return WordEncoder(encode, r" *[^ ]+(?: +\Z)?| +", piece_spelling(library))
+    return WordEncoder(encode, r" *[^ ]+(?: +\Z)?| +", piece_spelling(library), remembered=REMEMBERED // 4)
 
 
 def piece_spelling(library: sentencepiece.SentencePieceProcessor) -> list[bytes]:
