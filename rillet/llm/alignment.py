@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -196,10 +196,7 @@ def _packed(docs: DataFrame, pair: Pair, size: int) -> DataFrame:
                 [*(batch.column(c) for c in ("row", "doc_id", "part")), pa.array([f.exact for f in found], pa.bool_()), *_columns(found)],
                 ["row", "doc_id", "part", "exact", *_ARRAYS])
 
-    def compose(whole: bool) -> Callable[[pa.Table], pa.Table]:
-        return lambda table: composed(table, whole)
-
-    def composed(table: pa.Table, whole: bool) -> pa.Table:
+    def compose(table: pa.Table, whole: bool) -> pa.Table:
         batch = table.sort_by("part").combine_chunks().to_batches()[0]
         found = reduce(Fragment.__add__, (Fragment(e, *x) for e, x in zip(batch.column("exact").to_pylist(), _arrays(batch))))
         found = found.closed() if whole else found
@@ -209,11 +206,12 @@ def _packed(docs: DataFrame, pair: Pair, size: int) -> DataFrame:
     schema = T.StructType([*row, T.StructField("exact", T.BooleanType()), *fields])
     fragments = cut.repartition("row", "part").mapInArrow(partial, schema)
     parts = (cut.agg(F.max("part")).first()[0] or 0) + 1
+    partial_text, whole_text = (lambda table: compose(table, False)), (lambda table: compose(table, True))
     whole = False
     while not whole:
         parts = -(-parts // FAN_IN)
         whole = parts == 1
-        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(compose(whole), schema)
+        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(whole_text if whole else partial_text, schema)
     return short.union(fragments.select(result.names))
 
 

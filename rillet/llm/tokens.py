@@ -26,6 +26,8 @@ from rillet.llm.words import text_slices
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _REMEMBERED = 1 << 18
+#: Longer words are counted anew each time, so that texts without spaces are not kept.
+_LONGEST_REMEMBERED = 64
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,8 @@ class WordCounts(dict):
                     best[end + 1], count[end + 1] = best[start] + score, count[start] + 1
         else:
             self._with_unknown(word, best, count)
-        self[word] = count[-1]
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = count[-1]
         return count[-1]
 
     def _with_unknown(self, word: str, best: list[float], count: list[int]) -> None:

@@ -29,5 +29,6 @@ def test_counts_equal_the_library(spark, path):
     texts = ["", " ", "a  b", "Hello, world!\nnext\tline", "日本語 ☃ é", "▁ x", "unbelievable " * 50]
     counts = WordCounts(Vocabulary.read(path))
     assert [counts.tokens(t) for t in texts] == [len(library.encode(t)) for t in texts]
+    assert max(map(len, counts)) <= 64 < counts.tokens("abc" * 90)
     rows = count_tokens(spark.createDataFrame([(1, None), (2, texts[3])], "doc_id long, text string"), Vocabulary.read(path)).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {1: 0, 2: len(library.encode(texts[3]))}
