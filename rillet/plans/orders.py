@@ -18,6 +18,7 @@ from rillet.operators.scan import Running, keyed_scan, time_chunk
 from rillet.operators.windows import (
     count_window_sliding, count_window_tumbling, row_numbers, time_window_agg)
 from rillet.session import job_folder
+from rillet.sinks.console import print_rows
 from rillet.sources.tables import read_table
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
@@ -216,7 +217,8 @@ def rebalance_partition_profile(spark: SparkSession, tables_dir: str,
 
 
 def user_money_tumbling_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Money per user per 5 s event-time window, late orders dropped."""
+    """Money per user per 5 s event-time window, late orders dropped. Every window is printed once, when
+    all of the feed is read and it is closed."""
     df = orders(spark, tables_dir).select("user_id", "money", "event_time", "arrival_ts", "seq")
     labelled = label_late(df, "event_time", ARRIVAL_ORDER, "arrival_ts", WINDOW_MS, DELAY_MS,
                          CHUNK_SECONDS)
@@ -224,7 +226,11 @@ def user_money_tumbling_event(spark: SparkSession, tables_dir: str) -> DataFrame
     out = kept.groupBy("user_id", "window_start").agg(
         _money_sum().alias("money"), F.count(F.lit(1)).alias("orders"))
     end = F.col("window_start") + F.expr("INTERVAL 5 SECONDS")
-    return out.select("user_id", "window_start", end.alias("window_end"), "money", "orders")
+    path = job_folder(spark, "closed_windows")
+    out.select("user_id", "window_start", end.alias("window_end"), "money", "orders").write.parquet(path)
+    closed = spark.read.parquet(path)
+    print_rows(closed, "window")
+    return closed
 
 
 _LATE_BASE = """

@@ -11,13 +11,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.session import job_folder
 from rillet.sinks.console import print_rows
+from rillet.sinks.current import merge_newest, new_files, read_current
 from rillet.sinks.tables import declare_table, insert_select, write_quarantine
 from rillet.sources import csv_lines
 from rillet.sources.tables import read_table
 
+CHECKED_USER = "path string, line_no int, line string, reason string, id bigint, name string, age int, dt string"
+
 
 def user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_csv_lines")
@@ -80,3 +84,37 @@ def insert_users_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = insert_select(spark, sink, f"SELECT * FROM {source}")
     print_rows(rows, "users")
     return rows
+
+
+def merge_user_files(spark: SparkSession, root: str, table: str) -> int:
+    """Bring the current user table ``table`` up to date with the CSV files below ``root``.
+
+    Only files that are new since the last merge are read. The newest valid line of a user
+    counts: that of the latest dt (none is oldest), then path, then line. Malformed lines are
+    appended to ``table``'s quarantine. Returns the number of new files.
+    """
+    files = new_files(spark, root, table)
+    if files:
+        # Written once, so that lines are numbered and checked once for both of their targets.
+        checked = job_folder(spark, "checked_users")
+        lines = csv_lines.checked_users(csv_lines.read_numbered_lines(spark, files))
+        lines.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(checked)
+        rows = spark.read.schema(f"{CHECKED_USER}, valid boolean").parquet(checked)
+        rows.where("not valid").select("path", "line_no", "line", "reason").write.mode("append").parquet(f"{table}/quarantine")
+        merge_newest(rows.where("valid and id is not null").select("id", "name", "age", "dt", "path", "line_no"),
+                     files, table, "id", ["dt", "path", "line_no"])
+    return len(files)
+
+
+def current_users(spark: SparkSession, table: str) -> DataFrame:
+    """id, name, age, dt of every user's newest valid line, and the number of their valid ``lines``."""
+    return read_current(spark, table).select("id", "name", "age", "dt", "lines")
+
+
+CURRENT_USERS_SQL = _VALID.replace("AS dt\n  FROM c", "AS dt, path, line_no\n  FROM c") + """
+SELECT id, name, age, dt, lines FROM (
+  SELECT *, count(*) OVER (PARTITION BY id)::BIGINT AS lines,
+         row_number() OVER (PARTITION BY id ORDER BY dt DESC NULLS LAST, path DESC, line_no DESC) AS place
+  FROM u WHERE id IS NOT NULL)
+WHERE place = 1
+"""

@@ -18,7 +18,7 @@ in strict mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,8 @@ USERS = T.StructType([
 ])
 
 
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """path, line_no (1-based), line for every line of every file under root.
+def read_numbered_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """path, line_no (1-based), line for every line of every file under root, a folder or a list of files.
 
     Files are split into byte ranges and read in parallel like any text
     input, so a large file is not read by one task. Line numbers are a
@@ -76,17 +76,27 @@ def partition_of(path_col: str = "path", default: str = DEFAULT_PARTITION):
     return F.when((dt == "") | (dt == default), F.lit(None).cast("string")).otherwise(dt)
 
 
+def _user_columns(default: str) -> list[Column]:
+    """id, name, age, dt of lines split into fields."""
+    f = F.col("__f")
+    return [parse_integer(f[0], "bigint").alias("id"), F.when(f[1] != "", f[1]).alias("name"),
+            parse_integer(f[2], "int").alias("age"), partition_of("path", default).alias("dt")]
+
+
+def checked_users(lines: DataFrame, default: str = DEFAULT_PARTITION) -> DataFrame:
+    """Every non-empty line with what it holds (id, name, age, dt) or else the ``reason`` why it is malformed."""
+    df = _fields(lines.where(F.col("line") != "")).withColumn("reason", _reason())
+    valid = F.when(F.col("reason").isNull(), F.struct(*_user_columns(default))).alias("user")
+    return df.select("path", "line_no", "line", "reason", valid).select("path", "line_no", "line", "reason", "user.*")
+
+
 def users_from_lines(lines: DataFrame, strict: bool = False,
                      default: str = DEFAULT_PARTITION) -> DataFrame:
     """Typed rows (id, name, age, dt) of the valid lines."""
     df = _fields(lines.where(F.col("line") != "")).withColumn("__r", _reason())
     if strict:
         df = df.where(fail_if(F.col("__r"), F.concat_ws(":", "path", F.col("line_no").cast("string"))))
-    f = F.col("__f")
-    name = F.when(f[1] == "", F.lit(None)).otherwise(f[1])
-    return df.where(F.col("__r").isNull()).select(
-        parse_integer(f[0], "bigint").alias("id"), name.alias("name"),
-        parse_integer(f[2], "int").alias("age"), partition_of("path", default).alias("dt"))
+    return df.where(F.col("__r").isNull()).select(*_user_columns(default))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions.text import token_rows
+from rillet.functions.text import has_visible_char, token_rows
 from rillet.plans.queue import TYPED_RECORD, typed_records
 from rillet.plans.words import POISON_TOKEN, STOP_WORD, clean_lines, fail_on_poison, poison_lines
 from rillet.operators.scan import Running, time_chunk
+from rillet.sinks.console import print_rows
 from rillet.streaming.scan import running_writer
 from rillet.streaming.sinks import batch_folder_writer
 from rillet.streaming.tables import read_tables, tables_writer
@@ -171,6 +172,12 @@ def arrival_window_counts_stream(lines: DataFrame, size: str, slide: str | None
                       F.col("w.end").alias("window_end"), "count")
 
 
+def hash_updates_stream(lines: DataFrame) -> DataFrame:
+    """field, value: the total of each word of the non-blank lines as decimal text."""
+    return word_totals_stream(lines.where(has_visible_char("line"))).select(
+        F.col("word").alias("field"), F.col("count").cast("string").alias("value"))
+
+
 def start_hash_upsert(lines: DataFrame, hash_name: str, client_factory, checkpoint: str,
                       trigger: dict | None = None, label: str | None = "word_count") -> StreamingQuery:
     """Count words of the non-blank lines and upsert every changed total, as
@@ -179,20 +186,14 @@ def start_hash_upsert(lines: DataFrame, hash_name: str, client_factory, checkpoi
 
     Totals are idempotent, so a replayed micro-batch writes the same values.
     """
-    from rillet.functions.text import has_visible_char
-    from rillet.sinks.console import print_rows
     from rillet.sinks.keyvalue import upsert_partitions
 
-    totals = word_totals_stream(lines.where(has_visible_char("line")))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        updates = batch.select(F.col("word").alias("field"),
-                               F.col("count").cast("string").alias("value"))
+    def write(updates: DataFrame, _batch_id: int) -> None:
         if label:
             print_rows(updates, label)
         upsert_partitions(updates, hash_name, client_factory)
 
-    return _writer(totals, checkpoint, trigger, "update").foreachBatch(write).start()
+    return _writer(hash_updates_stream(lines), checkpoint, trigger, "update").foreachBatch(write).start()
 
 
 ORDER_ARRIVAL = ["arrival_ts", "seq"]
@@ -298,16 +299,30 @@ def order_count_windows_stream(orders: DataFrame, size: int = 5, slide: int = 3)
     return out.select("user_id", "k", F.col("total").alias("money"), "seq")
 
 
-def word_sessions_stream(lines: DataFrame, gap_seconds: float = 20.0,
-                         arrival: str | None = "arrival_ts") -> DataFrame:
+def word_sessions_stream(lines: DataFrame, gap_seconds: float = 20.0, arrival: str | None = "arrival_ts",
+                         timeout: str | None = None, backlog: bool = False) -> DataFrame:
     """word, session_start, session_end, count per arrival-time session.
 
     With ``arrival=None`` the clock is the arrival time and sessions close
     after ``gap_seconds`` of wall-clock silence, also when no new line
     arrives; with a recorded arrival column they close when the watermark
-    on it (declared by the caller with ``withWatermark``) passes their end.
+    on it (declared by the caller with ``withWatermark``) passes their end, or,
+    with ``timeout="processing"``, by the clock, too. ``backlog``: see
+    :func:`rillet.streaming.state.sessions_stream`.
     """
     stamped = lines.withColumn("__arrival", F.col(arrival) if arrival else F.current_timestamp())
     tokens = token_rows(stamped, "line", keep=["__arrival"], token_col="word")
     return sessions_stream(tokens, ["word"], "__arrival", gap_seconds,
-                           timeout="event" if arrival else "processing")
+                           timeout or ("event" if arrival else "processing"), backlog)
+
+
+def start_printed(df: DataFrame, out: str, checkpoint: str, label: str, trigger: dict | None = None,
+                  mode: str = "append") -> StreamingQuery:
+    """Print the rows of every micro-batch with ``label`` and write them to a folder of its own
+    under ``out``; read them with :func:`rillet.streaming.sinks.read_batches` or ``read_latest``."""
+    write = batch_folder_writer(out)
+
+    def printed(batch: DataFrame, number: int) -> None:
+        write(batch, number)
+        print_rows(batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/batch={number}"), label)
+    return _writer(df, checkpoint, trigger, mode).foreachBatch(printed).start()

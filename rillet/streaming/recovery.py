@@ -30,6 +30,18 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def stop_without_state(query: StreamingQuery, poll_seconds: float = 0.5) -> StreamingQuery:
+    """Stop a running query once its input idles and timers have cleared all of its state."""
+    while query.isActive:
+        last = query.lastProgress
+        if last and not last["numInputRows"] and not sum(s["numRowsTotal"] for s in last["stateOperators"]):
+            query.stop()
+        time.sleep(poll_seconds)
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def run_with_restarts(start: Callable[[], StreamingQuery], restarts: int = RESTARTS,
                       delay_seconds: float = RESTART_DELAY_SECONDS,
                       on_failure: Callable[[Exception, int], None] | None = None) -> int:
@@ -59,10 +71,12 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None, rocksdb: bool = False):
+def state_partitions(spark: SparkSession, partitions: int | None = None, rocksdb: bool = False,
+                     idle_batches: bool = True):
     """Start queries inside this block with ``partitions`` shuffle/state
     partitions (default: the cluster's default parallelism), and with the
-    RocksDB state store when ``rocksdb`` is set.
+    RocksDB state store when ``rocksdb`` is set. Without ``idle_batches`` they run no
+    micro-batch without rows; ``availableNow`` runs of queries with clock timers end only then.
 
     A stateful query fixes its number of state partitions in its first
     checkpoint, and each query copies the session settings when it starts,
@@ -71,6 +85,8 @@ def state_partitions(spark: SparkSession, partitions: int | None = None, rocksdb
     partition costs a task and a state-store commit per micro-batch.
     """
     settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    if not idle_batches:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if rocksdb:
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     old = {k: spark.conf.get(k, None) for k in settings}

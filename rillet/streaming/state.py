@@ -22,7 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -176,8 +179,32 @@ def count_windows_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
+def _session_pieces(keys: Sequence[str], gap_us: int):
+    """Merge a task's rows into sessions, so that a frequent key reaches its state as a few rows.
+
+    Rows of one piece are never further apart than the gap, so pieces merge like rows.
+    """
+    def pieces(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            order = pc.sort_indices(batch, sort_keys=[(c, "ascending") for c in [*keys, "__first"]])
+            batch = pa.Table.from_batches([batch]).take(order).combine_chunks()
+            columns = [batch.column(k).combine_chunks() for k in keys]
+            at = batch.column("__first").to_numpy()
+            new = np.append(True, np.diff(at) > gap_us)
+            for c in columns:
+                new[1:] |= np.diff(c.dictionary_encode("encode").indices.to_numpy()) != 0
+            start = np.flatnonzero(new)
+            end = np.append(start[1:], len(at))
+            yield pa.RecordBatch.from_arrays(
+                [*[c.take(pa.array(start)) for c in columns], pa.array(at[start]), pa.array(at[end - 1]), pa.array(end - start)],
+                names=[*keys, "__first", "__last", "__n"])
+    return pieces
+
+
 def sessions_stream(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
-                    timeout: str = "processing") -> DataFrame:
+                    timeout: str = "processing", backlog: bool = False) -> DataFrame:
     """Gap-closed sessions per key on a stream, closed while the source idles.
 
     A session ends when no row of its key arrives for ``gap_seconds``
@@ -185,7 +212,12 @@ def sessions_stream(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: fl
     that much wall-clock time without rows, also when no new data arrives at
     all; ``timeout="event"`` closes it when the watermark on ``ts`` passes
     its end (the input must carry ``withWatermark``). Emits keys,
-    session_start, session_end (last row + gap) and count.
+    session_start, session_end (last row + gap) and count. Rows without ``ts`` are left out.
+
+    While a job catches up with a ``backlog`` of recorded rows, the clock doesn't tell
+    whether a session has ended: its next row may still wait to be read. Timers then start anew,
+    and only later rows close sessions. Start the job without ``backlog`` for the newest rows; Spark
+    checks timers from the first micro-batch with rows on.
     """
     fields = {f.name: f for f in df.schema.fields}
     out_schema = T.StructType([fields[k] for k in keys] + [
@@ -206,22 +238,24 @@ def sessions_stream(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: fl
     def fold(key, pdfs, state):
         cols = [*keys, "session_start", "session_end", "count"]
         if state.hasTimedOut:
+            if backlog:
+                state.setTimeoutDuration(gap_ms)
+                return
             start_us, last_us, n = state.get
             state.remove()
             yield pd.DataFrame([row(key, start_us, last_us, n)], columns=cols)
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        times = sorted(pd.to_datetime(pdf[ts]).astype("int64") // 1000)
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("__first")
         start_us, last_us, n = state.get if state.exists else (None, None, 0)
         closed = []
-        for t in times:
+        for first, last, rows in zip(pdf["__first"].tolist(), pdf["__last"].tolist(), pdf["__n"].tolist()):
             if start_us is None:
-                start_us, last_us, n = t, t, 1
-            elif t - last_us > gap_us:
+                start_us, last_us, n = first, last, rows
+            elif first - last_us > gap_us:
                 closed.append(row(key, start_us, last_us, n))
-                start_us, last_us, n = t, t, 1
+                start_us, last_us, n = first, last, rows
             else:
-                last_us, n = max(last_us, t), n + 1
+                start_us, last_us, n = min(start_us, first), max(last_us, last), n + rows
         state.update((start_us, last_us, n))
         if timeout == "processing":
             state.setTimeoutDuration(gap_ms)
@@ -230,5 +264,10 @@ def sessions_stream(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: fl
         if closed:
             yield pd.DataFrame(closed, columns=cols)
 
-    return df.select(*keys, ts).groupBy(*keys).applyInPandasWithState(
-        fold, out_schema, state_schema, "append", mode)
+    at, kept = F.unix_micros(ts), df.where(F.col(ts).isNotNull())
+    if timeout == "processing":
+        schema = T.StructType([fields[k] for k in keys] + [T.StructField(c, T.LongType()) for c in ("__first", "__last", "__n")])
+        rows = kept.select(*keys, at.alias("__first")).mapInArrow(_session_pieces(list(keys), gap_us), schema)
+    else:  # a watermark belongs to the column that declares it
+        rows = kept.select(*keys, ts, at.alias("__first"), at.alias("__last"), F.lit(1).cast("long").alias("__n"))
+    return rows.groupBy(*keys).applyInPandasWithState(fold, out_schema, state_schema, "append", mode)

@@ -140,3 +140,33 @@ def test_word_sessions_close_on_the_clock(spark, scratch):
         assert got == {"a": 2, "b": 2}
     finally:
         q.stop()
+
+
+def test_timers_wait_for_a_backlog_and_close_the_rest(spark, scratch):
+    from rillet.streaming.recovery import stop_without_state
+    # Made-up words with their second of arrival; a null word is a key, too.
+    runs = [[("a", 0), ("a", 2), ("b", 1), (None, 1)], [("a", 4), ("b", 9)], [("a", 5), (None, 2)]]
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, "word string, s int").write.parquet(f"{scratch}/in/b{i}")
+        last = i == len(runs) - 1
+        stream = spark.readStream.schema("word string, s int").parquet(f"{scratch}/in/*")
+        with state_partitions(spark, 2, idle_batches=last):
+            q = (sessions_stream(stream.withColumn("ts", F.timestamp_seconds("s")), ["word"], "ts", 2, backlog=not last)
+                 .writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+                 .trigger(**({"processingTime": "1 second"} if last else {"availableNow": True})).start())
+        stop_without_state(q) if last else run_to_end(q)
+        time.sleep(2.5 if i == 0 else 0)  # longer than the gap: timers are due while rows still wait
+    got = spark.read.parquet(f"{scratch}/out").select("word", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "count")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("a", 0, 7, 4), ("b", 1, 3, 1), ("b", 9, 11, 1), (None, 1, 4, 2)], key=str)
+
+
+def test_printed_streams_keep_their_rows(spark, scratch):
+    from rillet.streaming.jobs import hash_updates_stream, start_printed
+    for i, line in enumerate(["x y x", " ", "x"]):
+        spark.createDataFrame([(i, line)], "line_id long, line string").write.parquet(f"{scratch}/in/b{i}")
+        stream = spark.readStream.schema("line_id long, line string").parquet(f"{scratch}/in/*")
+        updates = hash_updates_stream(stream.withColumn("arrival_ts", F.current_timestamp()))
+        with state_partitions(spark, 2):
+            run_to_end(start_printed(updates, f"{scratch}/out", f"{scratch}/ck", "total", {"availableNow": True}, "update"))
+    assert {r.field: r.value for r in read_latest(spark, f"{scratch}/out", ["field"]).collect()} == {"x": "3", "y": "1"}
