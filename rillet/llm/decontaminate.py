@@ -162,7 +162,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 13, block_wor
     words and no spans; items without words or id are never found.
 
     Items are indexed in blocks of about ``block_words`` words, one automaton at
-    a time, so neither the driver nor a task ever holds more than one block.
+    a time. Documents are written between blocks, since the steps of one stage run
+    together, so neither the driver nor a task ever holds more than one block.
     """
     spark = docs.sparkSession
     items = items.where("text is not null and item_id is not null").select(
@@ -176,7 +177,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 13, block_wor
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(cloudpickle.dumps(ItemIndex([tuple(r) for r in rows], window)))
         schema = T.StructType([T.StructField("doc_id", id_type), *found.schema.fields[1:]])
-        found = found.mapInArrow(_scanner(index), schema)
+        found = (stored(found, "overlaps") if block else found).mapInArrow(_scanner(index), schema)
     return found.drop("text")
 
 

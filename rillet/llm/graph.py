@@ -19,6 +19,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores appended as long as ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def flagged(df: DataFrame, keys: list[str], wanted: DataFrame, words: int = 1 << 18) -> DataFrame:
     """Add ``__likely``: false only for rows whose ``keys`` are not in ``wanted``.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.graph import flagged, likely_in, stored
+from rillet.llm.graph import flagged, free_name, likely_in, stored
 from rillet.llm.mixing import WORD
 
 _CHARS = 1 << 24  # characters are counted above the words in one number
@@ -88,7 +88,11 @@ def repeated_stretches(docs: DataFrame, min_words: int = 50) -> DataFrame:
     copies = stored(likely_in(found, ["name", "size"], again).join(again, ["name", "size"]).distinct(), "copies")
     place = F.struct("doc_id", "__text", "first", "last")
     original = copies.groupBy("name", "size").agg(F.min(place).alias("original"))
-    return (copies.join(original, ["name", "size"]).where(~place.eqNullSafe(F.col("original")))
+    o = F.col("original")
+    # A copy that begins inside the first one loses only what lies behind that.
+    same = F.struct("doc_id", "__text").eqNullSafe(F.struct(o["doc_id"], o["__text"])) & (F.col("first") <= o["last"])
+    return (copies.join(original, ["name", "size"]).where(~place.eqNullSafe(o))
+            .withColumn("first", F.when(same, o["last"] + 1).otherwise(F.col("first")))
             .groupBy("doc_id", "__text").agg(F.collect_set(F.struct("first", "last")).alias("__cut")))
 
 
@@ -97,8 +101,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A run counts if it has ``min_words`` words or more; blank lines inside don't break it
     and are cut with it. The first copy, in the order of doc_id and
-    line, stays. All rows and columns stay, and ``n_cut`` is added, the number of lines
-    cut. A text may end up empty. Null and empty texts stay as they are; rows with equal
+    line, stays whole, also where later ones overlap it. All rows and columns stay, and a last column
+    ``n_cut`` is added, the number of lines cut; underscores are appended if its name is taken. A text may end up empty. Null and empty texts stay as they are; rows with equal
     id and text are one document and cut nothing from each other.
     """
     cuts = stored(repeated_stretches(docs, min_words), "cuts").select(F.col("doc_id").alias("__id"), "__text", "__cut")
@@ -106,11 +110,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                    cuts.select(F.col("__id").alias("doc_id"), F.col("__text").alias("__hash")))
     joined = rows.where("__likely").join(
         cuts, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text")), "left")
-    lines = F.split("text", "\n")
+    lines, n_cut = F.split("text", "\n"), free_name(docs, "n_cut")
     gone = F.array_distinct(F.flatten(F.transform("__cut", lambda c: F.sequence(c["first"], c["last"]))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     changed = joined.select(
         *[F.when(F.col("__cut").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.col("__cut").isNull(), 0).otherwise(F.size(gone)).cast("long").alias("n_cut"))
-    return rows.where("not __likely").select(*docs.columns, F.lit(0).cast("long").alias("n_cut")).union(changed)
+        F.when(F.col("__cut").isNull(), 0).otherwise(F.size(gone)).cast("long").alias(n_cut))
+    return rows.where("not __likely").select(*docs.columns, F.lit(0).cast("long").alias(n_cut)).union(changed)

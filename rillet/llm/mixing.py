@@ -14,20 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.graph import stored
+from rillet.llm.graph import free_name, stored
 
 #: Words of a text are runs of anything but spaces and the control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _document() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _draw(seed: Column | int) -> Column:
-    """A number from 0 to 1 that depends on the document and the seed only."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed) if isinstance(seed, int) else seed), 11) / F.lit(2.0 ** 53)
+    """A number from 0 to 1 that depends on the document's id and text and the seed only."""
+    return F.shiftrightunsigned(F.xxhash64("__document", F.lit(seed) if isinstance(seed, int) else seed), 11) / F.lit(2.0 ** 53)
 
 
 def source_plan(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                 most: float = 2.0, seeds: int = 32) -> DataFrame:
-    """Target and repetition rate of every source of ``sizes`` (doc_id, source, size).
+    """Target and repetition rate of every source of ``sizes`` (see :func:`sized`).
 
     Sources in code point order, null last, weigh ``weights`` in turn and split
     ``share`` times all words. A target stops at ``most`` times its source's words;
@@ -57,27 +61,32 @@ def source_plan(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
         *plan.columns, F.array_min(miss)["seed"].alias("seed")).repartition(1), "source_plan")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``copies``, how often the mix takes a document (doc_id, source), and
+def with_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``copies``, how often the mix takes a document of :func:`sized`, and
     the columns source_size and target of its source."""
     plan = plan.withColumnRenamed("source", "__source")
     taken = F.col("whole") + F.when(_draw(F.col("seed")) < F.col("part"), 1).otherwise(0)
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("__source"))).withColumn(
-        "copies", taken).drop("__source", "whole", "part", "seed")
+    return sizes.join(plan, sizes["source"].eqNullSafe(F.col("__source"))).withColumn(
+        "copies", taken).drop("__source", "__document", "whole", "part", "seed")
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size in words of each document row; null texts have none."""
+    """doc_id, source, size in words and ``__document`` (the hash of id and text) of each
+    document row; null texts have no words."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    return stored(docs.select("doc_id", "source", size.alias("size"), _document().alias("__document")), "sizes")
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: every document row (doc_id, source, text, ...) as often as
-    the plan takes it, numbered by an added column ``copy`` from 1.
+    the plan takes it, numbered from 1 by an added last column ``copy``.
 
-    Rows with equal id and source share their draw. Settings: see :func:`source_plan`.
+    Should ``docs`` have a column of that name, underscores are appended to the new one. Rows
+    with equal id, or none, and equal text share their draw. Settings: see :func:`source_plan`.
     """
-    out = with_copies(docs.drop("copy", "copies", "source_size", "target"), source_plan(sized(docs), **settings))
-    return out.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop(
-        "copies", "source_size", "target")
+    plan = source_plan(sized(docs), **settings).drop("source_size", "target").withColumnsRenamed(
+        {"whole": "__whole", "part": "__part", "seed": "__seed", "source": "__source"})
+    taken = F.col("__whole") + F.when(_draw(F.col("__seed")) < F.col("__part"), 1).otherwise(0)
+    joined = docs.withColumn("__document", _document()).join(plan, docs["source"].eqNullSafe(F.col("__source")))
+    number = F.explode(F.sequence(F.lit(1), taken.cast("int"))).alias(free_name(docs, "copy"))
+    return joined.where(taken > 0).select(*[docs[c] for c in docs.columns], number)

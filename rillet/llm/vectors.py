@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rillet.llm.graph import components, stored
 
 _ROWS = 1024
+_EXACT = 1040  # so many products of two codes add up to less than 2**24, which single precision holds exactly
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,13 +32,19 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float):
     """Yield (i, j) index arrays of the rows of unit vectors ``a`` and ``b`` whose
     double-precision cosine reaches ``threshold``."""
     (qa, sa, ea), (qb, sb, eb) = quantise(a), quantise(b)
-    rounding = 4e-7 * (a.shape[1] + 2)  # of the single-precision product itself
-    one = lambda x: np.ones((len(x), 1))
-    # The last two columns add both errors to the product: |x.y - x'.y'| <= e_x + (1 + e_x) e_y.
-    left = np.hstack([qa * sa, ea[:, None] + rounding, one(a)]).astype(np.float32)
-    right = np.hstack([qb * sb, one(b), eb[:, None] * (1 + ea.max(initial=0))]).astype(np.float32)
+    slices = range(0, a.shape[1], _EXACT)
+    rounding = 1e-6 * (len(slices) + 1)  # of the scaling and the sum, in single precision
+    # With rounding errors e of the vectors x and y: |x.y - x'.y'| <= e_x + (1 + e_x) e_y.
+    least = (threshold - rounding - ea[:, None]).astype(np.float32)
+    slack = (eb * (1 + ea.max(initial=0))).astype(np.float32)
+    qa, qb, sa, sb = (x.astype(np.float32) for x in (qa, qb, sa, sb.T))
     for at in range(0, len(a), _ROWS):
-        i, j = np.nonzero(left[at:at + _ROWS] @ right.T >= threshold)
+        rows = slice(at, at + _ROWS)
+        bound = sum(qa[rows, k:k + _EXACT] @ qb[:, k:k + _EXACT].T for k in slices)  # of whole numbers
+        bound *= sa[rows]
+        bound *= sb
+        bound += slack
+        i, j = np.nonzero(bound >= least[rows])
         for k in range(0, len(i), 1 << 16):
             x, y = i[k:k + (1 << 16)] + at, j[k:k + (1 << 16)]
             sure = np.einsum("ij,ij->i", a[x], b[y]) >= threshold

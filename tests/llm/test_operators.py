@@ -143,7 +143,7 @@ def test_repeated_runs_are_cut_but_for_the_first(spark):
     a, b, c = (sentence(rng, n) for n in (30, 9, 20))
     rows = [(1, f"start\n{a}\n{b}\n\n{c}\nend"), (2, f"{a}\n{b}\n{c}"), (3, f"other\n{a}"), (4, "\n".join(["line"] * 120)), (5, None), (6, ""), (7, a), (8, f"x\n{a}\n{b}\n{c}\n{b}")]
     got = {r.doc_id: (r.text, r.n_cut) for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("", 3), 3: (rows[2][1], 0), 4: ("line", 119), 5: (None, 0), 6: ("", 0), 7: (a, 0), 8: (f"x\n{b}", 3)}
+    assert got == {1: (rows[0][1], 0), 2: ("", 3), 3: (rows[2][1], 0), 4: ("\n".join(["line"] * 50), 70), 5: (None, 0), 6: ("", 0), 7: (a, 0), 8: (f"x\n{b}", 3)}
 
 
 def test_mix_meets_targets_and_repeats(docs):
@@ -157,6 +157,33 @@ def test_mix_meets_targets_and_repeats(docs):
     assert first == second and max(r["copy"] for r in first) <= 2
 
 
+def test_rows_without_ids_draw_on_their_own(spark):
+    rng = random.Random(8)
+    rows = [(None, sentence(rng, 10), "a", i, "mine") for i in range(800)] + [(i, sentence(rng, 10), "b", i, "mine") for i in range(800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, target int, copy string")
+    out = mixing.mixed(frame)
+    assert out.columns == [*frame.columns, "copy_"] and out.where("copy <> 'mine' or target is null").count() == 0
+    targets = {r.source: r.target for r in mixing.source_plan(mixing.sized(frame)).collect()}
+    for r in out.groupBy("source").count().collect():
+        assert 10 * r["count"] == pytest.approx(targets[r.source], rel=0.02)
+
+
+def test_first_copies_stay_whole_where_later_ones_overlap_them(spark):
+    line = " ".join(WORDS[:10])
+    frame = spark.createDataFrame([(1, "\n".join([line] * 9), 5), (2, "\n".join([line] * 4), 6)], "doc_id long, text string, n_cut int")
+    got = {r.doc_id: (r.text.count(line), r.n_cut, r.n_cut_) for r in lines.without_repeated_lines(frame).collect()}
+    assert got == {1: (5, 5, 4), 2: (4, 6, 0)}
+
+
+def test_pairs_of_long_vectors_are_those_of_their_cosines():
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((5, 2500))[rng.integers(0, 5, 300)] + rng.standard_normal((300, 2500)) * 0.333
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = set(zip(*np.nonzero(np.einsum("id,jd->ij", x, x) >= 0.9)))
+    assert 300 < len(want) < 18_000
+    assert {(i, j) for a, b in vectors.close_pairs(x, x, 0.9) for i, j in zip(a, b)} == want
+
+
 def test_licenses_and_phrase_places(spark):
     rows = [(1, "Released under the MIT-License. Under THE mit  license!"), (2, "under the mit licenses"), (3, None),
             (4, "This is licensed under the GNU General Public License, version 3."), (5, "cc by nc\nApache License, Version 2.0")]
