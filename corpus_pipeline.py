@@ -27,8 +27,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut later copies of line runs; drop documents of which nothing is left."""
-    left = lines.without_repeated_lines(docs).where("n_cut = 0 or trim(text) <> ''").drop("n_cut")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    left = lines.without_repeated_lines(docs)
+    n_cut = left.columns[-1]
+    left = left.where((F.col(n_cut) == 0) | (F.trim("text") != "")).drop(n_cut)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
