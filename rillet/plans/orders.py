@@ -401,3 +401,10 @@ d AS (SELECT CASE WHEN behind >= 0 THEN behind // 1000 + 1 ELSE 0 END AS delay_s
 SELECT delay_s::BIGINT AS delay_s, orders::BIGINT AS orders, (sum(orders) OVER () - sum(orders) OVER (ORDER BY delay_s))::BIGINT AS late_orders,
        (sum(orders) OVER () - sum(orders) OVER (ORDER BY delay_s))::DOUBLE / sum(orders) OVER () AS late_share FROM d
 """
+
+
+REPLAY_SQL = """
+SELECT seq, task_id, row_number() OVER (PARTITION BY task_id ORDER BY arrival_ts, seq)::BIGINT AS position,
+       order_id, user_id, money, event_time, arrival_ts
+FROM order_events
+"""
