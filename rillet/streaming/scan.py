@@ -5,7 +5,8 @@ scanned like a table instead (:func:`rillet.operators.scan.keyed_scan`), after o
 that carries the totals of all earlier batches. The totals are a versioned table:
 each batch writes those of its keys under its own number, and every ``compact_every``-th batch
 those of all keys. A batch reads only earlier versions and replaces its own, so one that is
-run again after a failure gives the same rows once.
+run again after a failure gives the same rows once. Count windows carry the last rows of each key
+in the same way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Running, keyed_scan
+from rillet.operators.windows import count_window_sliding
 
 _FOLD = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -71,6 +73,55 @@ def running_writer(keys: Sequence[str], order: Sequence[str], measures: Sequence
     return write
 
 
+def count_windows_writer(keys: Sequence[str], order: Sequence[str], value: str, size: int, slide: int, chunk: Column, out: str,
+                         emit: Callable[[DataFrame], DataFrame] = lambda rows: rows, at_col: str = "k",
+                         carry: Sequence[str] = (), compact_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for count windows: on every ``slide``-th row of a key, the sum ``total`` of
+    non-null ``value`` over its last ``size`` rows, with the row number ``at_col`` and the ``carry`` columns of that row.
+
+    The rows are those of :func:`rillet.streaming.state.count_windows_stream`, with hot keys spread over many
+    tasks. The last ``size - 1`` rows of each key are kept in ``out/last``. Rows that
+    are equal in ``order`` are taken by value. ``emit`` makes the output rows; read them with :func:`read_running`.
+    """
+    keys, carry, kept = list(keys), list(carry), max(size - 1, 1)
+
+    def last_rows(numbered: DataFrame) -> DataFrame:
+        # Of any ``kept`` rows in a row, each has another remainder.
+        return numbered.groupBy(*keys, F.pmod("__k", F.lit(kept)).alias("__slot")).agg(
+            F.max_by("__value", "__k").alias("__value"), F.max("__k").alias("__k")).drop("__slot")
+
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.select(*keys, *[F.col(c).alias(f"__order_{i}") for i, c in enumerate(order)], F.col(value).cast("long").alias("__value"),
+                            *[F.col(c).alias(f"__carry_{i}") for i, c in enumerate(carry)], chunk.cast("long").alias("__chunk"),
+                            F.lit(1).alias("__new"), F.lit(None).cast("long").alias("__k"))
+        earlier = None
+        if number:
+            first = (number - 1) // compact_every * compact_every
+            schema = rows.select(*keys, "__value", "__k").schema
+            earlier = last_rows(batch.sparkSession.read.schema(schema).parquet(*[f"{out}/last/batch={i}" for i in range(first, number)]))
+            touched = rows.select(_key(keys).alias("__touched")).distinct()
+            rows = rows.unionByName(earlier.join(touched, _key(keys) == F.col("__touched"), "left_semi").withColumns(
+                {"__new": F.lit(0), "__chunk": F.lit(-(1 << 62))}), allowMissingColumns=True)
+        ordered = ["__new", "__k", *[c for c in rows.columns if c.startswith("__order_")], "__value", *[c for c in rows.columns if c.startswith("__carry_")]]
+        numbered = keyed_scan(rows, keys, ordered, [
+            Running("__before", "max", F.col("__k")), Running("__since", "sum", F.col("__new"))], F.col("__chunk")).select(
+            *keys, "__value", "__new", (F.coalesce("__before", F.lit(0)) + F.col("__since")).alias("__k"),
+            *[F.col(f"__carry_{i}") for i in range(len(carry))]).persist()
+        try:
+            last = numbered.select(*keys, "__value", "__k")
+            last_rows(last.unionByName(earlier) if number and number % compact_every == 0 else last) \
+                .write.mode("overwrite").parquet(f"{out}/last/batch={number}")
+            at = lambda c: F.max(F.when(F.col("__k") == F.col(at_col), F.col(c)))
+            found = count_window_sliding(numbered, keys, "__k", size, slide, [
+                F.sum("__value").alias("total"), at("__new").alias("__fresh"),
+                *[at(f"__carry_{i}").alias(c) for i, c in enumerate(carry)]], at_col)
+            emit(found.where("__fresh = 1").drop("__fresh")).write.mode("overwrite").parquet(f"{out}/rows/batch={number}")
+        finally:
+            numbered.unpersist()
+
+    return write
+
+
 def read_running(spark, out: str) -> DataFrame:
-    """All rows that :func:`running_writer` has written to ``out``."""
+    """All rows that :func:`running_writer` or :func:`count_windows_writer` has written to ``out``."""
     return spark.read.parquet(f"{out}/rows").drop("batch")

@@ -137,7 +137,8 @@ def count_windows_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
     row number ``at_col`` and the ``carry`` columns of the firing row.
     ``slide == size`` gives tumbling windows whose unfinished last group
     never emits. The state holds the key's row count and its last
-    ``size - 1`` values, so it stays bounded.
+    ``size - 1`` values, so it stays bounded. One task takes all rows that a key has in a
+    micro-batch; :func:`rillet.streaming.scan.count_windows_writer` spreads them.
     """
     if at_col in keys or at_col in carry:
         raise ValueError(f"{at_col!r} is already an input column; pick another at_col")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillet.operators.scan import Running, time_chunk
 from rillet.streaming import jobs
 from rillet.streaming.recovery import run_to_end
-from rillet.streaming.scan import read_running, running_writer
+from rillet.streaming.scan import count_windows_writer, read_running, running_writer
 
 ONCE = {"availableNow": True}
 START = datetime(2026, 3, 2)
@@ -82,6 +82,33 @@ def test_batches_run_again_and_compacted_totals_change_nothing(spark, orders, sc
         seen[user] = (n + 1, low if money is None else money if low is None else min(low, money))
 
 
+def test_count_windows_of_one_busy_user_are_shared_by_tasks(spark, scratch):
+    # Made-up orders: one user places most of them, one has none but null money, one has no id.
+    made = [(i, (7, 7, 7, None, 7, 8)[i % 6], None if i % 6 == 5 or i % 7 == 0 else i, START + timedelta(seconds=i // 3)) for i in range(600)]
+    schema = "seq long, user_id int, money int, arrival_ts timestamp"
+    write = count_windows_writer(["user_id"], ["arrival_ts", "seq"], "money", 5, 3, time_chunk("arrival_ts"), f"{scratch}/out",
+                                 carry=["seq"], compact_every=2)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        for i, (a, b) in enumerate([(0, 1), (1, 4), (4, 300), (300, 302), (302, 302), (302, 600)]):
+            for _ in range(2 if i in (2, 3) else 1):  # run again after a failure
+                write(spark.createDataFrame(made[a:b], schema), i)
+    finally:
+        spark.conf.set(coalesce, before)
+    seen, want = {}, {}
+    for seq, user, money, _ in made:
+        values = seen.setdefault(user, [])
+        values.append(money)
+        if len(values) % 3 == 0:
+            known = [v for v in values[-5:] if v is not None]
+            want[seq] = (user, len(values), sum(known) if known else None)
+    found = read_running(spark, f"{scratch}/out").select("*", F.input_file_name().alias("file")).collect()
+    assert len(found) == len(want) and {r.seq: (r.user_id, r.k, r.total) for r in found} == want
+    assert len({r.file for r in found if r.user_id == 7 and r.seq >= 302}) > 1
+
+
 def test_a_stop_before_the_commit_loses_and_doubles_nothing(spark, scratch):
     values = [("pairs", "a,1"), ("pairs", "a,"), ("pairs", None), ("triples_ms", "a,b,1772409600123"), ("triples_ms", "a,b, x"),
               ("triples_s", "a,b, 1772409600 ,more"), ("triples_s", "a,b,999999999999"), ("triples_s", ",,"), ("other", "a,b")]
