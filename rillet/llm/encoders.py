@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import sentencepiece
@@ -39,6 +39,14 @@ class Encoded:
     exact: np.ndarray
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts cut into ``words``; ``spelled`` holds the bytes of each id.
 
@@ -51,7 +59,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = _Places()
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.exact, self.size = np.zeros(0, bool), 0
 
@@ -69,7 +77,6 @@ class WordEncoder:
         found = self.encode(words)
         counts = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.exact = np.concatenate([self.exact, self._spells(words, ids, counts)])
         self.ids = np.concatenate([self.ids, ids])
@@ -80,10 +87,10 @@ class WordEncoder:
         if self.size > self.remembered:
             self._forget()
         words = [self.words.findall(t) for t in (map(self.fold, texts) if self.fold else texts)]
-        if new := set().union(*words) - self.place.keys():
-            self._learn(list(new))
-        last = np.cumsum([0, *map(len, words)])
+        last, known = np.cumsum([0, *map(len, words)]), len(self.place)
         at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, last[-1])
+        if new := len(self.place) - known:
+            self._learn(list(islice(reversed(self.place), new))[::-1])
         counts = self.counts[at]
         sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[last])
         return Encoded(self.ids[spread(self.starts[at], counts)], sums(counts), sums(~self.exact[at]) == 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import alignment, archive, manifest
-from rillet.llm.encoders import ByteEncoder, piece_encoder, uncased_encoder
+from rillet.llm.encoders import ByteEncoder, WordEncoder, piece_encoder, uncased_encoder
 from rillet.llm.queries import document_proofs
 
 ODD = [" ", "  ", "\n", "\t", "a", "The", "ing", "'s", "12", "!", "...", "é", "́", "ΑΣ", "▁", "<s>", "</s>", "<|endoftext|>",
@@ -70,6 +70,15 @@ def test_words_have_the_ids_of_whole_texts(pair, uncased):
         assert not exact or ids == want
 
 
+def test_new_words_are_encoded_once_as_they_come():
+    asked = []
+    words = WordEncoder(lambda found: asked.append(found) or [[len(w)] for w in found], "[a-z]+")
+    first = [f"{chr(97 + i % 26)}{'x' * i}" for i in range(40)]
+    assert words([" ".join(first), "", first[3]]).counts.tolist() == [40, 0, 1]
+    assert words([f"{first[9]} new {first[0]} new"]).ids.tolist() == [10, 3, 1, 3]
+    assert asked == [first, ["new"]]
+
+
 def test_archives_give_all_documents_back(spark, docs, uncased, scratch):
     folder = f"{scratch}/archive"
     archive.write_archive(docs, folder, uncased, end=2)
