@@ -98,6 +98,8 @@ def replay_feed(spark: SparkSession, folder: str, rate: float | None = 1.0, cloc
     Each lane sends ``rate`` rows a second since the replay first began; without a rate, all that is
     left at once. The begin is noted in the new file ``clock``, which belongs to one replay, like its
     checkpoint. As in any live feed, rows that fell due while the query was stopped come when it starts.
+    With the ``availableNow`` trigger a run has one micro-batch: after a stop it may only finish the one
+    that was cut off, and the next run takes the rest.
     """
     if rate is not None and clock is None:
         raise ValueError("a replay with a rate needs a file for its clock")
